@@ -50,11 +50,12 @@ def customer_rejection_reason() -> Column:
     )
 
 
-def silver_customers(bronze: DataFrame, loaded_at=config.LOADED_AT) -> DataFrame:
+def silver_customers(bronze: DataFrame, loaded_at=config.LOADED_AT, extra: list[str] | None = None) -> DataFrame:
     """Required fields present, a plausible email, normalized text and a full name.
 
     One ``select`` computes every output from the raw columns, so ``full_name`` keeps the
-    padding that the trimmed name columns lose.
+    padding that the trimmed name columns lose. ``extra`` names further input columns to
+    carry through (for example the landing day ``dt``).
     """
     kept = bronze.where(_all_present(CUSTOMER_REQUIRED) & has_email_shape("email"))
     return kept.select(
@@ -66,6 +67,7 @@ def silver_customers(bronze: DataFrame, loaded_at=config.LOADED_AT) -> DataFrame
         "created_at",
         "updated_at",
         stamp(loaded_at).alias("loaded_at"),
+        *(extra or []),
     )
 
 
