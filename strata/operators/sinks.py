@@ -109,6 +109,14 @@ def read_table_version(spark: SparkSession, root: str, schema=None) -> DataFrame
     return reader.parquet(found[1])
 
 
+# JSON Lines keeps microseconds only with an explicit timestamp layout.
+JSON_TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _options(writer, fmt: str):
+    return writer.option("timestampNTZFormat", JSON_TIMESTAMP_NTZ) if fmt == "json" else writer
+
+
 def _partition_folder(root: str, column: str, value) -> str:
     return f"{root.rstrip('/')}/{column}={value}"
 
@@ -121,12 +129,12 @@ def append_partition(df: DataFrame, root: str, day: _dt.date, column: str = "dt"
     large day over several tasks and files instead of sending it to one.
     """
     body = df.drop(column).hint("rebalance")
-    body.write.mode("append").format(fmt).save(_partition_folder(root, column, config.as_date(day)))
+    _options(body.write.mode("append").format(fmt), fmt).save(_partition_folder(root, column, config.as_date(day)))
 
 
 def append_flat(df: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Append files straight into ``root`` with no partition level."""
-    df.hint("rebalance").write.mode("append").format(fmt).save(root)
+    _options(df.hint("rebalance").write.mode("append").format(fmt), fmt).save(root)
 
 
 def replace_partitions(df: DataFrame, root: str, column: str = "dt", fmt: str = "parquet") -> None:
@@ -140,7 +148,7 @@ def replace_partitions(df: DataFrame, root: str, column: str = "dt", fmt: str =
     (
         df.hint("rebalance").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column).format(fmt).save(root)
+        .partitionBy(column).format(fmt).option("timestampNTZFormat", JSON_TIMESTAMP_NTZ).save(root)
     )
 
 
