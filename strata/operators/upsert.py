@@ -41,3 +41,44 @@ def touched_partitions(target: DataFrame, batch: DataFrame, key: str, partition:
     keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     old = target.join(keys, key, "left_semi").select(partition)
     return old.unionByName(batch.select(partition)).distinct()
+
+
+def upsert_partitions(
+    spark,
+    table_root: str,
+    schema,
+    batch: DataFrame,
+    key: str,
+    order: list[str],
+    partition: str,
+    staging_root: str,
+) -> None:
+    """Upsert a batch into a partitioned Parquet table, rewriting only touched partitions.
+
+    Touched partitions are those holding an old copy of a batch key and those receiving
+    batch rows; their new content is written to ``staging_root`` first and then swapped
+    in by dynamic partition overwrite, and a partition left without rows is emptied.
+    Every other partition is neither read nor written. The table has one writer at a
+    time; the swap is per partition, not one atomic step.
+    """
+    from strata.operators import sinks
+    from strata.sources import landing
+
+    columns = schema.fieldNames()
+    chosen = latest_per_key(batch.select(*columns), [key], order)
+    chosen.write.mode("errorifexists").parquet(f"{staging_root}/batch")
+    chosen = spark.read.schema(schema).parquet(f"{staging_root}/batch")
+    existing = landing.scan(spark, table_root, schema) if sinks.path_exists(spark, table_root) else None
+    if existing is None:
+        chosen.write.partitionBy(partition).parquet(table_root)
+        return
+    # One value per partition (a day), so a short list on the driver.
+    touched = sorted(r[0] for r in touched_partitions(existing, chosen, key, partition).collect())
+    kept = existing.where(F.col(partition).isin(touched)).join(chosen.select(key), key, "left_anti")
+    content = kept.select(*columns).unionByName(chosen)
+    content.write.mode("errorifexists").partitionBy(partition).parquet(f"{staging_root}/content")
+    staged = landing.scan(spark, f"{staging_root}/content", schema)
+    present = {r[0] for r in staged.select(partition).distinct().collect()}
+    sinks.replace_partitions(staged, table_root, partition)
+    for value in sorted(set(touched) - present):
+        sinks.empty_partition(spark, schema, table_root, partition, value)
