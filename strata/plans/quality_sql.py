@@ -121,7 +121,8 @@ FROM landed_customers GROUP BY dt
 LATEST_ORDER_VERSION_SQL = """
 SELECT order_id, customer_id, order_date, quantity, amount, status, created_at, updated_at, dt FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, dt DESC NULLS LAST,
-         status DESC NULLS LAST, amount DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+         status DESC NULLS LAST, amount DESC NULLS LAST, order_date DESC NULLS LAST,
+         customer_id DESC NULLS LAST, quantity DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
   FROM landed_orders WHERE order_id IS NOT NULL) t
 WHERE rn = 1
 """
@@ -129,7 +130,8 @@ WHERE rn = 1
 LATEST_CUSTOMER_VERSION_SQL = """
 SELECT customer_id, email, first_name, last_name, created_at, updated_at, dt FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, dt DESC NULLS LAST,
-         email DESC NULLS LAST, last_name DESC NULLS LAST, first_name DESC NULLS LAST) AS rn
+         email DESC NULLS LAST, last_name DESC NULLS LAST, first_name DESC NULLS LAST,
+         created_at DESC NULLS LAST) AS rn
   FROM landed_customers WHERE customer_id IS NOT NULL) t
 WHERE rn = 1
 """

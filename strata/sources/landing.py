@@ -13,8 +13,13 @@ def scan(spark: SparkSession, root: str, schema: StructType, day=None, column: s
     """All partitions, or only ``day``'s, with the partition column typed by ``schema``.
 
     A predicate on the partition column prunes partitions at planning time, so a
-    one-day read lists and opens only that day's files.
+    one-day read lists and opens only that day's files. A folder that no load has
+    created yet reads as an empty table.
     """
+    from strata.operators.sinks import path_exists
+
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "json":
         reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
