@@ -178,8 +178,13 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
 
 
 def never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Silver customer rows whose id occurs in no silver order."""
-    return customers.join(orders.select("customer_id"), "customer_id", "left_anti").select(
+    """Silver customer rows whose id occurs in no silver order.
+
+    The order side is reduced to distinct ids first; the partial aggregation collapses a
+    hot customer's orders inside each task, so the anti join never shuffles them.
+    """
+    ordered = orders.select("customer_id").distinct()
+    return customers.join(ordered, "customer_id", "left_anti").select(
         "customer_id", "email", "full_name", "created_at"
     )
 
