@@ -256,3 +256,42 @@ def enrich_day_orders(orders: DataFrame, users: DataFrame, day: _dt.date) -> Dat
 
 def enrich_day_orders_with_users_job(spark: SparkSession, root: str, day=config.EXECUTION_DATE) -> DataFrame:
     return enrich_day_orders(tables.user_orders(spark, root), tables.user_accounts(spark, root), day)
+
+
+def email_conflicts(customers: DataFrame) -> DataFrame:
+    """Cleaned email addresses held by more than one customer id, with the ids.
+
+    The first aggregation reduces each (email, id) pair map-side; only emails with two
+    or more ids survive, and their id lists are bounded by how many customers share one
+    address, not by how many rows they have.
+    """
+    pairs = customers.where(F.col("email").isNotNull()).groupBy("email", "customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        pairs.groupBy("email").agg(
+            F.count(F.lit(1)).alias("customer_ids"),
+            F.sum("_rows").cast("long").alias("row_count"),
+            F.sort_array(F.collect_list("customer_id")).alias("ids"),
+        ).where(F.col("customer_ids") > 1)
+    )
+
+
+def customer_email_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned email addresses shared by more than one customer id."""
+    return email_conflicts(silver_customers_job(spark, root))
+
+
+def rejections_per_day(rejected_with_dt: DataFrame) -> DataFrame:
+    """Rejected rows per landing day and reason."""
+    return rejected_with_dt.groupBy("dt", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def rejected_orders_per_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order rows the cleaning drops, counted per landing day and first broken rule,
+    to follow source quality over time."""
+    from strata.plans.silver import order_rejection_reason, typed_orders
+
+    landed = tables.landed_orders(spark, root)
+    keys = silver_customers_job(spark, root).select("customer_id").distinct().withColumn("_known", F.lit(True))
+    typed = typed_orders(landed.select(*schemas.BRONZE_ORDERS.fieldNames(), "dt"), ["dt"]).join(keys, "customer_id", "left")
+    reason = order_rejection_reason(F.coalesce(F.col("_known"), F.lit(False)))
+    return rejections_per_day(typed.select("dt", reason.alias("reason")).where(F.col("reason").isNotNull()))

@@ -1,6 +1,6 @@
 """The data-quality reports stated in DuckDB SQL over the landed and extract tables."""
 
-from strata.plans.silver_sql import DECIMAL_TEXT_SQL, ORDER_DAY_SQL, SILVER_CUSTOMERS_SQL
+from strata.plans.silver_sql import DECIMAL_TEXT_SQL, ORDER_DAY_SQL, SILVER_CUSTOMERS_SQL, TYPED_ORDERS_SQL
 
 STATUS_LIST_SQL = "('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED')"
 ISO_TS_SQL = (
@@ -148,3 +148,26 @@ SELECT o.order_id, o.product_name, o.amount, u.name AS customer_name, u.email
 FROM user_orders o JOIN user_accounts u ON o.user_id = u.id
 WHERE regexp_extract(o.created_at, '^\\s*(\\S*)', 1) = '2024-11-15'
 """
+
+CUSTOMER_EMAIL_CONFLICTS_SQL = f"""
+WITH s AS ({SILVER_CUSTOMERS_SQL}),
+pairs AS (SELECT email, customer_id, count(*) AS n FROM s WHERE email IS NOT NULL GROUP BY email, customer_id)
+SELECT email, CAST(count(*) AS BIGINT) AS customer_ids, CAST(sum(n) AS BIGINT) AS row_count,
+       list_sort(list(customer_id)) AS ids
+FROM pairs GROUP BY email HAVING count(*) > 1
+"""
+
+REJECTED_ORDERS_PER_DAY_SQL = f"""
+WITH silver_customers AS ({SILVER_CUSTOMERS_SQL}),
+typed AS (SELECT t.*, EXISTS (SELECT 1 FROM silver_customers c WHERE c.customer_id = t.customer_id) AS known
+          FROM ({TYPED_ORDERS_SQL}) t),
+r AS (
+  SELECT dt, CASE WHEN order_id IS NULL OR customer_id IS NULL OR order_date IS NULL OR amount IS NULL
+                       OR status IS NULL THEN 'missing_field'
+                  WHEN NOT amount_ok THEN 'bad_amount'
+                  WHEN order_day IS NULL THEN 'bad_order_date'
+                  WHEN NOT (amount_value > 0) THEN 'not_positive'
+                  WHEN NOT known THEN 'unknown_customer' END AS reason
+  FROM typed)
+SELECT dt, reason, CAST(count(*) AS BIGINT) AS row_count FROM r WHERE reason IS NOT NULL GROUP BY dt, reason
+"""
