@@ -130,3 +130,13 @@ def test_load_report_covers_every_day(spark, scratch):
     assert sorted(report) == [D, dt.date(2024, 12, 2), dt.date(2024, 12, 3)]
     assert (report[D].rows_loaded, report[D].bad_timestamps, report[D].file_written) == (4, 2, True)
     assert report[dt.date(2024, 12, 3)].rows_loaded == 0 and report[dt.date(2024, 12, 3)].bytes_written == 0
+
+
+def test_run_ingestion_dispatch(spark, export, scratch):
+    report = ingest.run_ingestion(
+        spark, "csv", {"file_path": export, "multiline": True}, f"{scratch}/landed", D, schemas.LANDED_CUSTOMERS)
+    assert report.rows == 4
+    with pytest.raises(ValueError):
+        ingest.run_ingestion(spark, "ftp", {}, f"{scratch}/x", D, schemas.LANDED_CUSTOMERS)
+    with pytest.raises(ValueError):
+        csv.read_csv_text(spark, "", schemas.CUSTOMER_COLUMNS)
