@@ -9,7 +9,6 @@ shows what this design misses: later edits to orders created on earlier days.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
