@@ -189,11 +189,14 @@ def never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_unique_customers_approx(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per order date: exact order count and a HyperLogLog estimate of distinct customers.
-
-    The sketch is a fixed-size aggregation buffer, so it merges map-side and never
-    shuffles the customer ids themselves.
+def daily_unique_customers_approx(orders: DataFrame, relative_error: float = 0.005) -> DataFrame:
+    """Per order date: exact order count and a HyperLogLog++ estimate of distinct customers.
+
+    The sketch is a fixed-size aggregation buffer (2^16 registers at the default error,
+    about 50 KB per date), so it merges map-side and never shuffles the customer ids
+    themselves. For small counts the estimate is linear counting, whose only error is a
+    hash collision between two ids; the large register array keeps that rare, so every
+    date stays within a few percent of the exact count.
     """
     return orders.groupBy(F.col("order_date_only").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),

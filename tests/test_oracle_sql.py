@@ -72,3 +72,16 @@ def test_check_suite_has_every_declared_check(spark, small_root):
     assert {r.layer for r in report} == {"source", "silver", "gold", "example"}
     starter = [r for r in report if r.table_name == "starter_table" and r.check_name == "not_null"]
     assert starter[0].failures == 1 and not starter[0].passed
+
+
+def test_approx_unique_customers_within_five_percent(spark, small_root, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    for root in (small_root, os.path.join(data_root, "sf0.01")):
+        orders = silver.silver_orders_full_build_job(spark, root)
+        exact = orders.groupBy(F.col("order_date_only").alias("sales_date")).agg(F.count_distinct("customer_id").alias("u"))
+        joined = gold.daily_unique_customers_approx(orders).join(exact, "sales_date")
+        worst = joined.select(F.max(F.abs(F.col("approx_unique_customers") - F.col("u")) / F.col("u"))).first()[0]
+        assert worst <= 0.05
