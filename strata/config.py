@@ -51,3 +51,14 @@ def date_range(start, end) -> list[_dt.date]:
     """All dates from ``start`` to ``end`` inclusive, ascending."""
     first, last = as_date(start), as_date(end)
     return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def timestamp_ntz_literal(value):
+    """A ``TIMESTAMP_NTZ`` literal with exactly this wall time.
+
+    Built from text, because a Python ``datetime`` literal passes through the session
+    and process time zones on its way to a zone-less timestamp.
+    """
+    from pyspark.sql import functions as F
+
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -40,9 +40,10 @@ def money(col) -> Column:
     """A number as the exact decimal type used for sums.
 
     A double converts through its shortest decimal representation, so a value read
-    from ``19.99`` sums as exactly 19.99.
+    from ``19.99`` sums as exactly 19.99. A value beyond the type's 28 integer digits
+    becomes NULL instead of failing the run.
     """
-    return _c(col).cast(MONEY)
+    return _c(col).try_cast(MONEY)
 
 
 def order_date_value(col) -> Column:

@@ -39,7 +39,7 @@ def _all_present(columns: list[str]) -> Column:
 
 
 def stamp(loaded_at) -> Column:
-    return F.lit(config.as_datetime(loaded_at)).cast("timestamp_ntz")
+    return config.timestamp_ntz_literal(loaded_at)
 
 
 def customer_rejection_reason() -> Column:
