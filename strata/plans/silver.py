@@ -206,3 +206,25 @@ def rejected_orders_job(spark: SparkSession, root: str) -> DataFrame:
 def rejected_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Every landed customer row that the cleaning drops, with its first broken rule."""
     return rejected_customers(bronze_customers(tables.landed_customers(spark, root)))
+
+
+def write_silver_tables(
+    bronze_c: DataFrame,
+    bronze_o: DataFrame,
+    customers_root: str,
+    orders_root: str,
+    quarantine_root: str,
+    loaded_at=config.LOADED_AT,
+) -> tuple[DataFrame, DataFrame]:
+    """Rebuild both silver tables in full and quarantine the order rows the cleaning drops.
+
+    Malformed amounts and order dates never fail the run: such rows are written to the
+    quarantine with the first rule they break. Returns the stored customer and order
+    tables; the order table is built from the stored customer table.
+    """
+    from strata.operators.sinks import materialize_table
+
+    customers = materialize_table(silver_customers(bronze_c, loaded_at), customers_root)
+    orders = materialize_table(silver_orders(bronze_o, customers, loaded_at), orders_root)
+    materialize_table(rejected_orders(bronze_o, customers), quarantine_root)
+    return customers, orders

@@ -109,3 +109,14 @@ def test_moving_average_frames(spark):
     assert last.revenue_30day_ma == pytest.approx(sum(range(2, 32)) / 30)
     assert got[days[7]].revenue_7day_ma == pytest.approx(sum(range(2, 9)) / 7)
     assert F is not None
+
+
+def test_written_silver_tables_and_quarantine(spark, layers, scratch):
+    customers, orders, sc, so = layers
+    stored_c, stored_o = silver.write_silver_tables(
+        customers, orders, f"{scratch}/c", f"{scratch}/o", f"{scratch}/q", LOADED)
+    assert stored_c.count() == sc.count() and stored_o.count() == so.count()
+    from strata.operators.sinks import read_table_version
+
+    quarantined = read_table_version(spark, f"{scratch}/q")
+    assert sorted(r.order_id for r in quarantined.collect()) == ["o4", "o5", "o6", "o7", "o8"]
