@@ -73,7 +73,6 @@ SILVER_ORDERS = _struct(
     ("order_id", S), ("customer_id", S), ("order_date", S), ("order_date_only", D), ("amount", DBL),
     ("status", S), ("created_at", TS), ("updated_at", TS), ("loaded_at", TS),
 )
-HISTORY_EXTRA = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 CUSTOMER_HISTORY = _struct(
     *[(f.name, f.dataType) for f in SILVER_CUSTOMERS.fields],
     ("scd_id", S), ("scd_updated_at", TS), ("valid_from", TS), ("valid_to", TS),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job expects: timestamps without a zone are read as such, adaptive
@@ -45,7 +43,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return str(root).rstrip("/")
 
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder name under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
