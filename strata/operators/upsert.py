@@ -13,12 +13,37 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import latest_per_key
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
+class DuplicateKeys(Exception):
+    """Raised when a batch that must hold one row per key does not."""
+
+
+def require_unique_keys(batch: DataFrame, key: str) -> None:
+    """Raise :class:`DuplicateKeys` when the batch has a NULL or repeated key.
+
+    The test is an aggregation that stops at the first offending key, so only a
+    handful of rows reach the driver.
+    """
+    bad = (
+        batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col(key).isNull() | (F.col("n") > 1)).limit(5).collect()
+    )
+    if bad:
+        raise DuplicateKeys(f"batch keys repeated or NULL: {[tuple(r) for r in bad]}")
+
+
+def upsert(
+    target: DataFrame | None, batch: DataFrame, key: str, order: list[str], on_duplicate: str = "latest"
+) -> DataFrame:
     """Every target row whose key is not in the batch, plus one chosen batch row per key.
 
-    Batch rows with a NULL key are ignored. The key side of the anti join is one row per
-    batch key, so the join never multiplies target rows.
+    With ``on_duplicate="latest"`` repeated batch keys keep the row chosen by ``order``
+    and NULL keys are ignored; ``"raise"`` rejects such a batch instead. The key side of
+    the anti join is one row per batch key, so the join never multiplies target rows.
     """
+    if on_duplicate == "raise":
+        require_unique_keys(batch, key)
+    elif on_duplicate != "latest":
+        raise ValueError(f"unknown on_duplicate {on_duplicate!r}")
     chosen = latest_per_key(batch, [key], order)
     if target is None:
         return chosen

@@ -67,3 +67,14 @@ def test_resumable_backfill(spark, small_root, scratch):
     orders_history.backfill_resumable(spark, cleaned, state, days_per_step=30, stop_after=1)
     resumed = orders_history.backfill_resumable(spark, cleaned, state, days_per_step=30)
     assert diff_rows(rows_of_spark(resumed), rows_of_spark(orders_history.silver_orders_backfill_job(spark, small_root))) == []
+
+
+def test_upsert_can_reject_repeated_keys(spark):
+    from strata.operators.upsert import DuplicateKeys
+
+    t = dt.datetime(2024, 11, 1)
+    batch = spark.createDataFrame([("b", "c", "x", None, 2.0, "S", t, t, t), ("b", "c", "x", None, 3.0, "S", t, t, t)],
+                                  schemas.SILVER_ORDERS)
+    with pytest.raises(DuplicateKeys):
+        upsert(None, batch, "order_id", ORDER, on_duplicate="raise")
+    assert upsert(None, batch.limit(1), "order_id", ORDER, on_duplicate="raise").count() == 1
