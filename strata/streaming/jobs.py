@@ -18,6 +18,7 @@ from strata.plans import history
 from strata.plans.ingest import landing_day_column, type_extract
 from strata.plans.silver import silver_orders
 from strata.sources.csv import text_schema
+from strata.operators.history_store import HistoryStore
 from strata.streaming.table import CommittedTable
 
 ORDER_CHOICE = ["updated_at", "status", "amount"]
@@ -159,15 +160,17 @@ def customer_history_stream(
     """Maintain the customer change history from landed customers read as a stream.
 
     Each micro-batch (one landing day when files arrive a day at a time) is cleaned and
-    applied with the snapshot step of the replay, ordered by landing day.
+    applied to the stored open versions with the snapshot step of the replay, ordered by
+    landing day. Closed versions are appended, never rewritten, and a batch delivered
+    again after a restart is recognized by its id and skipped.
     """
-    table = CommittedTable(spark, table_root, schemas.CUSTOMER_HISTORY)
+    store = HistoryStore(spark, table_root, schemas.CUSTOMER_HISTORY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
+        if batch_id <= store.last_batch():
             return
         cleaned = history.cleaned_with_landing_day(batch.select(*schemas.LANDED_CUSTOMERS.fieldNames()), loaded_at)
-        table.commit(history.apply_days(table.read(), history.dated_batches(cleaned, "dt")), batch_id)
+        store.commit_step(history.apply_days(store.open_versions(), history.dated_batches(cleaned, "dt")), [], batch_id)
 
     _await(_start(landed_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger))
-    return table.read()
+    return store.read()
