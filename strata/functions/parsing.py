@@ -61,14 +61,23 @@ def is_iso_timestamp_text(col) -> Column:
     return parse_iso_timestamp(col).isNotNull()
 
 
-def parse_iso_timestamp(col) -> Column:
+def parse_iso_timestamp(col, utc: bool = False) -> Column:
     """Read an ISO date (midnight) or date-time; drop a trailing offset, keep the wall time.
 
-    Any other text, including padded text and impossible dates, becomes NULL.
+    With ``utc``, a value that carries an offset is moved to UTC instead (``10:00+07:00``
+    becomes ``03:00``). Any other text, including padded text and impossible dates,
+    becomes NULL.
     """
     c = _c(col)
     wall = F.regexp_replace(c, ISO_OFFSET, "")
-    return F.when(c.rlike(ISO_TIMESTAMP_TEXT), wall.try_cast("timestamp_ntz"))
+    parsed = F.when(c.rlike(ISO_TIMESTAMP_TEXT), wall.try_cast("timestamp_ntz"))
+    if not utc:
+        return parsed
+    sign = F.when(F.regexp_extract(c, r"([+-])[0-9]{2}:?[0-9]{2}$", 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.regexp_extract(c, r"[+-]([0-9]{2}):?[0-9]{2}$", 1)
+    minutes = F.regexp_extract(c, r"[+-][0-9]{2}:?([0-9]{2})$", 1)
+    offset = F.when(hours != "", sign * (hours.cast("int") * 60 + minutes.cast("int"))).otherwise(F.lit(0))
+    return F.timestamp_add("MINUTE", -offset, parsed)
 
 
 def first_token(col) -> Column:

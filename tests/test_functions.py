@@ -101,3 +101,11 @@ def test_segments_and_status(spark):
 def test_weekdays(spark):
     df = spark.createDataFrame([(dt.date(2024, 12, 1),), (dt.date(2024, 12, 20),)], "d date")
     assert [tuple(r) for r in df.select(day_name("d"), day_number("d")).collect()] == [("Sunday", 0), ("Friday", 5)]
+
+
+def test_iso_timestamp_to_utc(spark):
+    df = spark.createDataFrame([("2024-11-15 10:00:00+07:00",), ("2024-11-15T01:30:00-02:30",), ("2024-11-15",),
+                                ("2024-11-15 10:00:00Z",)], "v string")
+    got = [r.t for r in df.select(parse_iso_timestamp("v", utc=True).alias("t")).collect()]
+    assert got == [dt.datetime(2024, 11, 15, 3), dt.datetime(2024, 11, 15, 4), dt.datetime(2024, 11, 15),
+                   dt.datetime(2024, 11, 15, 10)]
