@@ -295,3 +295,22 @@ def rejected_orders_per_day_job(spark: SparkSession, root: str) -> DataFrame:
     typed = typed_orders(landed.select(*schemas.BRONZE_ORDERS.fieldNames(), "dt"), ["dt"]).join(keys, "customer_id", "left")
     reason = order_rejection_reason(F.coalesce(F.col("_known"), F.lit(False)))
     return rejections_per_day(typed.select("dt", reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
+def late_edits(orders: DataFrame) -> DataFrame:
+    """Per landing day, the order rows that change an order already landed on an earlier
+    day and that land after the order's creation day, which a daily run selecting on the
+    creation day never sees; with the number of distinct orders they touch."""
+    keyed = orders.where(F.col("order_id").isNotNull())
+    first = keyed.groupBy("order_id").agg(F.min("dt").alias("_first_dt"))
+    late = keyed.join(first, "order_id").where(
+        (F.col("dt") > F.col("_first_dt")) & (F.col("dt") > F.col("created_at").cast("date"))
+    )
+    return late.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("edit_rows"), F.count_distinct("order_id").alias("orders_edited")
+    )
+
+
+def late_order_edits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order edits that land after the creation day's daily run, per landing day."""
+    return late_edits(tables.landed_orders(spark, root).select("order_id", "created_at", "dt"))

@@ -171,3 +171,12 @@ r AS (
   FROM typed)
 SELECT dt, reason, CAST(count(*) AS BIGINT) AS row_count FROM r WHERE reason IS NOT NULL GROUP BY dt, reason
 """
+
+LATE_ORDER_EDITS_SQL = """
+WITH o AS (SELECT order_id, created_at, dt FROM landed_orders WHERE order_id IS NOT NULL),
+f AS (SELECT order_id, min(dt) AS first_dt FROM o GROUP BY order_id)
+SELECT o.dt, CAST(count(*) AS BIGINT) AS edit_rows, CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders_edited
+FROM o JOIN f ON o.order_id = f.order_id
+WHERE o.dt > f.first_dt AND o.dt > CAST(o.created_at AS DATE)
+GROUP BY o.dt
+"""

@@ -41,6 +41,9 @@ CASES = {
     "daily_upsert": (orders_history.silver_orders_daily_upsert_job, orders_history_sql.SILVER_ORDERS_DAILY_UPSERT_SQL),
     "backfill": (orders_history.silver_orders_backfill_job, orders_history_sql.SILVER_ORDERS_BACKFILL_SQL),
     "stale_orders": (orders_history.stale_silver_orders_job, orders_history_sql.STALE_SILVER_ORDERS_SQL),
+    "email_conflicts": (quality.customer_email_conflicts_job, quality_sql.CUSTOMER_EMAIL_CONFLICTS_SQL),
+    "rejected_per_day": (quality.rejected_orders_per_day_job, quality_sql.REJECTED_ORDERS_PER_DAY_SQL),
+    "late_order_edits": (quality.late_order_edits_job, quality_sql.LATE_ORDER_EDITS_SQL),
 }
 
 
