@@ -140,3 +140,19 @@ def test_run_ingestion_dispatch(spark, export, scratch):
         ingest.run_ingestion(spark, "ftp", {}, f"{scratch}/x", D, schemas.LANDED_CUSTOMERS)
     with pytest.raises(ValueError):
         csv.read_csv_text(spark, "", schemas.CUSTOMER_COLUMNS)
+
+
+def test_run_ingestion_from_a_database(spark, scratch):
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true"
+    rows = spark.createDataFrame(
+        [("1", "c", "2024-12-01", "1", "5.00", None, dt.datetime(2024, 12, 1, 8), None),
+         ("2", "c", "2024-12-02", "1", "6.00", "PENDING", dt.datetime(2024, 12, 2, 8), None)],
+        "order_id string, customer_id string, order_date string, quantity string, amount string, status string, "
+        "created_at timestamp_ntz, updated_at timestamp_ntz")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "orders").save()
+    target = f"{scratch}/landed"
+    report = ingest.run_ingestion(spark, "postgres", {"url": url, "table": "orders", "num_partitions": 2},
+                                  target, D, schemas.LANDED_ORDERS)
+    got = landing.scan(spark, target, schemas.LANDED_ORDERS).collect()
+    assert report.rows == 1 and report.bytes_written > 0
+    assert [(r.order_id, r.status, r.dt) for r in got] == [("1", None, D)]
