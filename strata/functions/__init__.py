@@ -8,6 +8,7 @@ from strata.functions.parsing import (
     is_decimal_text,
     is_iso_timestamp_text,
     money,
+    money_sum,
     order_date_value,
     parse_iso_timestamp,
 )
@@ -15,6 +16,7 @@ from strata.functions.text import full_name, has_email_shape, is_blank, normaliz
 
 __all__ = [
     "customer_segment", "customer_status", "day_name", "day_number", "first_token", "full_name",
-    "has_email_shape", "is_blank", "is_decimal_text", "is_iso_timestamp_text", "money", "normalize_email",
+    "has_email_shape", "is_blank", "is_decimal_text", "is_iso_timestamp_text", "money",
+    "money_sum", "normalize_email",
     "normalize_status", "order_date_value", "parse_iso_timestamp", "trim_spaces",
 ]

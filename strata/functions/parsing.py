@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Decimal text: optional minus, digits, optional fraction.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A calendar date, optionally followed by a space or T and a 24-hour time with seconds.
-ORDER_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+ORDER_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # ISO date, or ISO date-time with space or T, seconds, optional fraction and optional UTC offset.
 ISO_TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 )
 # Trailing UTC offset of an ISO date-time; dropped so the wall time is kept.
-ISO_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ISO_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 # Exact money arithmetic: sums run in this decimal type and become double at the end.
 MONEY = DecimalType(38, 10)
@@ -46,6 +46,19 @@ def money(col) -> Column:
     return _c(col).try_cast(MONEY)
 
 
+def money_sum(col) -> Column:
+    """Sum of amounts as a double, exact for all that the decimal type holds.
+
+    Larger amounts and longer fractions are summed as doubles beside the others, so that
+    none is left out.
+    """
+    amount = _c(col).cast("double")
+    exact = money(col)
+    beyond = exact.isNull() | (exact.cast("double") != amount)
+    whole, rest = F.sum(F.when(~beyond, exact)).cast("double"), F.sum(F.when(beyond, amount))
+    return F.coalesce(whole + rest, whole, rest)
+
+
 def order_date_value(col) -> Column:
     """The date of a ``yyyy-MM-dd`` text alone or followed by a valid time, else NULL.
 

@@ -117,7 +117,7 @@ def _options(writer, fmt: str):
 
 
 def _partition_folder(root: str, column: str, value) -> str:
-    return f"{root.rstrip('/')}/{column}={value}"
+    return f"{root.rstrip('/')}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
 def append_partition(df: DataFrame, root: str, day: _dt.date, column: str = "dt", fmt: str = "parquet") -> None:

@@ -98,12 +98,15 @@ def upsert_partitions(
         chosen.write.partitionBy(partition).parquet(table_root)
         return
     # One value per partition (a day), so a short list on the driver.
-    touched = sorted(r[0] for r in touched_partitions(existing, chosen, key, partition).collect())
-    kept = existing.where(F.col(partition).isin(touched)).join(chosen.select(key), key, "left_anti")
+    touched = [r[0] for r in touched_partitions(existing, chosen, key, partition).collect()]
+    inside = F.col(partition).isin([value for value in touched if value is not None])
+    if None in touched:
+        inside = F.coalesce(inside, F.lit(True))
+    kept = existing.where(inside).join(chosen.select(key), key, "left_anti")
     content = kept.select(*columns).unionByName(chosen)
     content.write.mode("errorifexists").partitionBy(partition).parquet(f"{staging_root}/content")
     staged = landing.scan(spark, f"{staging_root}/content", schema)
     present = {r[0] for r in staged.select(partition).distinct().collect()}
     sinks.replace_partitions(staged, table_root, partition)
-    for value in sorted(set(touched) - present):
+    for value in set(touched) - present:
         sinks.empty_partition(spark, schema, table_root, partition, value)

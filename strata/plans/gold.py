@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions import customer_segment, customer_status, day_name, day_number, money
+from strata.functions import customer_segment, customer_status, day_name, day_number, money_sum
 from strata.plans.silver import silver_customers_job, silver_orders_full_build_job, stamp
 
 
@@ -19,7 +19,7 @@ def _count_if(cond: Column) -> Column:
 
 
 def _exact_sum(col: Column) -> Column:
-    return F.sum(money(col))
+    return money_sum(col)
 
 
 def customer_order_rollup(orders: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def daily_sales(orders: DataFrame, loaded_at=config.LOADED_AT) -> DataFrame:
         _count_if(status == "SHIPPED").alias("shipped_orders"),
         _count_if(status == "DELIVERED").alias("delivered_orders"),
         _count_if(status == "CANCELLED").alias("cancelled_orders"),
-        F.sum(F.when(status == "DELIVERED", money(amount)).otherwise(money(F.lit(0)))).alias("_delivered"),
-        F.sum(F.when(status == "CANCELLED", money(amount)).otherwise(money(F.lit(0)))).alias("_cancelled"),
+        money_sum(F.when(status == "DELIVERED", amount).otherwise(F.lit(0))).alias("_delivered"),
+        money_sum(F.when(status == "CANCELLED", amount).otherwise(F.lit(0))).alias("_cancelled"),
     )
     revenue = F.col("_revenue").cast("double")
     return daily.select(

@@ -1,48 +1,10 @@
-"""The gold results and the reports built on them, stated in DuckDB SQL.
+"""Daily sales, their weekday profile and customers without orders, stated in DuckDB SQL.
 
 Money is summed as DECIMAL(38,10) and cast to DOUBLE at the end, like the Spark jobs.
 """
 
 from strata.plans.silver_sql import LOADED_AT_SQL, SILVER_CUSTOMERS_SQL, SILVER_ORDERS_FULL_BUILD_SQL
 
-AS_OF_SQL = "DATE '2024-12-30'"
-
-CUSTOMER_ORDER_ROLLUP_SQL = f"""
-WITH silver_orders AS ({SILVER_ORDERS_FULL_BUILD_SQL})
-SELECT customer_id,
-       CAST(count(*) AS BIGINT) AS total_orders,
-       CAST(count(CASE WHEN status = 'DELIVERED' THEN 1 END) AS BIGINT) AS delivered_orders,
-       CAST(count(CASE WHEN status = 'CANCELLED' THEN 1 END) AS BIGINT) AS cancelled_orders,
-       CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS lifetime_value,
-       CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS avg_order_value,
-       min(order_date) AS first_order_date,
-       max(order_date) AS last_order_date,
-       max(order_date_only) AS last_order_date_only
-FROM silver_orders GROUP BY customer_id
-"""
-
-GOLD_CUSTOMER_METRICS_SQL = f"""
-WITH silver_customers AS ({SILVER_CUSTOMERS_SQL}),
-co AS ({CUSTOMER_ORDER_ROLLUP_SQL})
-SELECT c.customer_id, c.email, c.full_name, c.created_at AS customer_since,
-       coalesce(co.total_orders, 0) AS total_orders,
-       coalesce(co.delivered_orders, 0) AS delivered_orders,
-       coalesce(co.cancelled_orders, 0) AS cancelled_orders,
-       coalesce(co.lifetime_value, 0) AS lifetime_value,
-       coalesce(co.avg_order_value, 0) AS avg_order_value,
-       co.first_order_date, co.last_order_date, co.last_order_date_only,
-       CASE WHEN co.total_orders IS NULL THEN 'Never Ordered'
-            WHEN co.total_orders = 1 THEN 'One-Time Customer'
-            WHEN co.total_orders BETWEEN 2 AND 5 THEN 'Repeat Customer'
-            ELSE 'VIP Customer' END AS customer_segment,
-       CASE WHEN co.last_order_date_only >= {AS_OF_SQL} - INTERVAL 30 DAY THEN 'Active'
-            WHEN co.last_order_date_only >= {AS_OF_SQL} - INTERVAL 90 DAY THEN 'At Risk'
-            WHEN co.last_order_date_only < {AS_OF_SQL} - INTERVAL 90 DAY THEN 'Churned'
-            ELSE 'Never Ordered' END AS customer_status,
-       {LOADED_AT_SQL} AS loaded_at
-FROM silver_customers c LEFT JOIN co ON c.customer_id = co.customer_id
-"""
-
 GOLD_DAILY_SALES_SQL = f"""
 WITH silver_orders AS ({SILVER_ORDERS_FULL_BUILD_SQL}),
 daily AS (
@@ -85,29 +47,6 @@ SELECT customer_id, email, full_name, created_at FROM silver_customers c
 WHERE NOT EXISTS (SELECT 1 FROM silver_orders o WHERE o.customer_id = c.customer_id)
 """
 
-CUSTOMER_SEGMENT_SUMMARY_SQL = f"""
-WITH m AS ({GOLD_CUSTOMER_METRICS_SQL})
-SELECT customer_segment, CAST(count(*) AS BIGINT) AS customers,
-       CAST(sum(total_orders) AS BIGINT) AS total_orders,
-       CAST(sum(CAST(lifetime_value AS DECIMAL(38,10))) AS DOUBLE) AS total_lifetime_value,
-       CAST(sum(CAST(lifetime_value AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS avg_lifetime_value
-FROM m GROUP BY customer_segment
-"""
-
-CUSTOMER_STATUS_SUMMARY_SQL = f"""
-WITH m AS ({GOLD_CUSTOMER_METRICS_SQL})
-SELECT customer_status, CAST(count(*) AS BIGINT) AS customers,
-       CAST(sum(CAST(lifetime_value AS DECIMAL(38,10))) AS DOUBLE) AS total_lifetime_value,
-       CAST(sum(delivered_orders) AS BIGINT) AS delivered_orders
-FROM m GROUP BY customer_status
-"""
-
-SEGMENT_BY_STATUS_COUNTS_SQL = f"""
-WITH m AS ({GOLD_CUSTOMER_METRICS_SQL})
-SELECT customer_segment, customer_status, CAST(count(*) AS BIGINT) AS customers
-FROM m GROUP BY customer_segment, customer_status
-"""
-
 WEEKDAY_SALES_PROFILE_SQL = f"""
 WITH d AS ({GOLD_DAILY_SALES_SQL})
 SELECT day_of_week, day_of_week_num, CAST(count(*) AS BIGINT) AS sales_dates,

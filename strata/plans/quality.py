@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from strata import config, schemas
 from strata.functions import first_token, has_email_shape, is_blank, is_decimal_text, normalize_status
-from strata.functions import money, order_date_value, parse_iso_timestamp
+from strata.functions import money_sum, order_date_value, parse_iso_timestamp
 from strata.operators.dedup import latest_per_key
 from strata.plans.bronze import bronze_orders
 from strata.plans.silver import silver_customers_job
@@ -233,7 +233,7 @@ def partition_totals(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy("dt").agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.sum(F.when(is_decimal_text(amount), money(amount))).cast("double").alias("total_revenue"),
+            money_sum(F.when(is_decimal_text(amount), amount)).alias("total_revenue"),
         ).orderBy("dt")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import config, schemas
-from strata.functions import money
+from strata.functions import money_sum
 from strata.operators.dedup import latest_per_key
 from strata.plans import history
 from strata.plans.ingest import landing_day_column, type_extract
@@ -129,11 +129,11 @@ def daily_totals_stream(
     status = F.col("status")
     totals = cleaned.groupBy(F.col("order_date_only").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum(money(F.col("amount"))).alias("_revenue"),
+        money_sum(F.col("amount")).alias("_revenue"),
         F.count(F.when(status == "DELIVERED", F.lit(1))).alias("delivered_orders"),
         F.count(F.when(status == "CANCELLED", F.lit(1))).alias("cancelled_orders"),
     ).select(
-        "sales_date", "total_orders", F.col("_revenue").cast("double").alias("total_revenue"),
+        "sales_date", "total_orders", F.col("_revenue").alias("total_revenue"),
         "delivered_orders", "cancelled_orders",
     )
 

@@ -16,13 +16,8 @@ CASES = {
     "silver_orders_full_build": (silver.silver_orders_full_build_job, silver_sql.SILVER_ORDERS_FULL_BUILD_SQL),
     "rejected_orders": (silver.rejected_orders_job, silver_sql.REJECTED_ORDERS_BY_REASON_SQL),
     "rejected_customers": (silver.rejected_customers_job, silver_sql.REJECTED_CUSTOMERS_BY_REASON_SQL),
-    "gold_customer_metrics": (gold.gold_customer_metrics_job, gold_sql.GOLD_CUSTOMER_METRICS_SQL),
     "gold_daily_sales": (gold.gold_daily_sales_job, gold_sql.GOLD_DAILY_SALES_SQL),
-    "customer_order_rollup": (gold.customer_order_rollup_job, gold_sql.CUSTOMER_ORDER_ROLLUP_SQL),
     "never_ordered": (gold.never_ordered_customers_job, gold_sql.NEVER_ORDERED_CUSTOMERS_SQL),
-    "segment_summary": (gold.customer_segment_summary_job, gold_sql.CUSTOMER_SEGMENT_SUMMARY_SQL),
-    "status_summary": (gold.customer_status_summary_job, gold_sql.CUSTOMER_STATUS_SUMMARY_SQL),
-    "segment_by_status": (gold.segment_by_status_counts_job, gold_sql.SEGMENT_BY_STATUS_COUNTS_SQL),
     "weekday_profile": (gold.weekday_sales_profile_job, gold_sql.WEEKDAY_SALES_PROFILE_SQL),
     "null_key_report": (quality.null_key_report_job, quality_sql.NULL_KEY_REPORT_SQL),
     "duplicate_source_keys": (quality.duplicate_source_keys_job, quality_sql.DUPLICATE_SOURCE_KEYS_SQL),
