@@ -17,6 +17,7 @@ from strata import config, schemas
 from strata.functions import first_token, has_email_shape, is_blank, is_decimal_text, normalize_status
 from strata.functions import money_sum, order_date_value, parse_iso_timestamp
 from strata.operators.dedup import latest_per_key
+from strata.operators.keyed_join import join_unique_keys
 from strata.plans.bronze import bronze_orders
 from strata.plans.silver import silver_customers_job
 from strata.sources import tables
@@ -85,7 +86,8 @@ def unknown_order_statuses_job(spark: SparkSession, root: str) -> DataFrame:
 def orphans(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose non-NULL customer id equals no cleaned customer's id exactly."""
     keys = customers.select("customer_id").distinct()
-    return orders.where(F.col("customer_id").isNotNull()).join(keys, "customer_id", "left_anti").select(*orders.columns)
+    keyed = orders.where(F.col("customer_id").isNotNull())
+    return join_unique_keys(keyed, keys, "customer_id", "left_anti").select(*orders.columns)
 
 
 def orphan_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -259,20 +261,15 @@ def enrich_day_orders_with_users_job(spark: SparkSession, root: str, day=config.
 
 
 def email_conflicts(customers: DataFrame) -> DataFrame:
-    """Cleaned email addresses held by more than one customer id, with the ids.
+    """Cleaned email addresses held by more than one customer id: one row per address and id
+    with its rows, and the number of ids of the address.
 
-    The first aggregation reduces each (email, id) pair map-side; only emails with two
-    or more ids survive, and their id lists are bounded by how many customers share one
-    address, not by how many rows they have.
+    A placeholder address may be shared by any number of customers; its ids are never
+    gathered in one row.
     """
-    pairs = customers.where(F.col("email").isNotNull()).groupBy("email", "customer_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        pairs.groupBy("email").agg(
-            F.count(F.lit(1)).alias("customer_ids"),
-            F.sum("_rows").cast("long").alias("row_count"),
-            F.sort_array(F.collect_list("customer_id")).alias("ids"),
-        ).where(F.col("customer_ids") > 1)
-    )
+    pairs = customers.where(F.col("email").isNotNull()).groupBy("email", "customer_id").agg(F.count(F.lit(1)).alias("row_count"))
+    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("customer_ids")).where(F.col("customer_ids") > 1)
+    return join_unique_keys(pairs, shared, "email").select("email", "customer_id", "row_count", "customer_ids")
 
 
 def customer_email_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +289,8 @@ def rejected_orders_per_day_job(spark: SparkSession, root: str) -> DataFrame:
 
     landed = tables.landed_orders(spark, root)
     keys = silver_customers_job(spark, root).select("customer_id").distinct().withColumn("_known", F.lit(True))
-    typed = typed_orders(landed.select(*schemas.BRONZE_ORDERS.fieldNames(), "dt"), ["dt"]).join(keys, "customer_id", "left")
+    orders = typed_orders(landed.select(*schemas.BRONZE_ORDERS.fieldNames(), "dt"), ["dt"])
+    typed = join_unique_keys(orders, keys, "customer_id", "left")
     reason = order_rejection_reason(F.coalesce(F.col("_known"), F.lit(False)))
     return rejections_per_day(typed.select("dt", reason.alias("reason")).where(F.col("reason").isNotNull()))
 

@@ -152,9 +152,9 @@ WHERE regexp_extract(o.created_at, '^\\s*(\\S*)', 1) = '2024-11-15'
 CUSTOMER_EMAIL_CONFLICTS_SQL = f"""
 WITH s AS ({SILVER_CUSTOMERS_SQL}),
 pairs AS (SELECT email, customer_id, count(*) AS n FROM s WHERE email IS NOT NULL GROUP BY email, customer_id)
-SELECT email, CAST(count(*) AS BIGINT) AS customer_ids, CAST(sum(n) AS BIGINT) AS row_count,
-       list_sort(list(customer_id)) AS ids
-FROM pairs GROUP BY email HAVING count(*) > 1
+SELECT email, customer_id, CAST(n AS BIGINT) AS row_count,
+       CAST(count(*) OVER (PARTITION BY email) AS BIGINT) AS customer_ids
+FROM pairs QUALIFY count(*) OVER (PARTITION BY email) > 1
 """
 
 REJECTED_ORDERS_PER_DAY_SQL = f"""

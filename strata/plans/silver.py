@@ -23,6 +23,7 @@ from strata.functions import (
     order_date_value,
     trim_spaces,
 )
+from strata.operators.keyed_join import join_unique_keys
 from strata.plans.bronze import bronze_customers, bronze_orders
 from strata.sources import tables
 
@@ -122,15 +123,15 @@ def customer_multiplicity(customers: DataFrame) -> DataFrame:
     """One row per customer id with the number of silver rows it has.
 
     Joining orders to this (unique) key side instead of the raw customer rows keeps the
-    join many-to-one, so a hot customer id can only be skewed on the order side, where
-    adaptive execution splits it.
+    join many-to-one, so a hot customer id can only be skewed on the order side, which
+    :func:`join_unique_keys` lets adaptive execution split.
     """
     return customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def match_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Inner join on the exact customer id, one output row per matching customer row."""
-    joined = orders.join(customer_multiplicity(customers), "customer_id", "inner")
+    joined = join_unique_keys(orders, customer_multiplicity(customers), "customer_id")
     copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
     return joined.withColumn("_copy", copies).drop("_copy", "_copies")
 
@@ -167,7 +168,7 @@ def rejected_orders(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     Every bronze row is either in silver at least once or listed here, never both.
     """
     keys = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    typed = typed_orders(bronze).join(keys, "customer_id", "left")
+    typed = join_unique_keys(typed_orders(bronze), keys, "customer_id", "left")
     return (
         typed.withColumn("reason", order_rejection_reason(F.coalesce(F.col("_known"), F.lit(False))))
         .where(F.col("reason").isNotNull())
