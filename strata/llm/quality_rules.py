@@ -141,13 +141,18 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     """Counts and verdict of every document: ``base_failed`` by the basic rules alone,
     ``kept`` by all of them."""
     base = docs.select("doc_id", "text")
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     order = cascade_order(base, rules, measures(base["text"]).__getitem__)
     split = base.withColumn("_words", words(F.col("text")))
     counts = measures(F.col("text"), F.col("_words"))
-    counted = split.select("doc_id", *(counts[name].alias(name) for name in names))
+    counted = split.select("doc_id", "text", *(counts[name].alias(name) for name in names))
+
+    def measure(name: str) -> Column:
+        """Counts outside the report are taken only for texts that reach their rule."""
+        return F.col(name) if name in names else measures(F.col("text"))[name]
+
     failed = reduce(lambda a, b: a | b, (rule.rejects(F.col) for rule in BASE_RULES))
-    return counted.select("doc_id", *names[:5], failed.alias("base_failed"), passes(order, F.col).alias("kept"))
+    return counted.select("doc_id", *names, failed.alias("base_failed"), passes(order, measure).alias("kept"))
 
 
 def quality_report_query(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ meet its target as closely as whole documents allow. The order depends on the id
 seed alone, so that runs agree.
 
 A NULL source is a source of its own. NULL texts and texts without words have size 0 and
-add nothing. Repeated ids share their fate. An empty table gives an empty result.
+add nothing. Rows that repeat an id stand side by side in the random order, the smaller
+first. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def mix(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int
                            "source_size", "target", "whole", "rest")
     joined = sized.join(placed, sized["source"].eqNullSafe(placed["_from"]) & (sized["_slice"] == placed["_part"]))
     cut = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("held") > F.col("rest"))
-    inner = Window.partitionBy("_from", "_part", "_cut").orderBy("_order", "doc_id")
+    # Rows of one id differ at most by size, so the order settles how many words are taken.
+    inner = Window.partitionBy("_from", "_part", "_cut").orderBy("_order", "doc_id", "size")
     clear = joined.where(~cut).withColumn("_more", (F.col("before") + F.col("held") <= F.col("rest")) & (F.col("rest") > 0))
     split = joined.where(cut).withColumn("_cut", F.lit(1))
     reached = F.col("before") + F.sum("size").over(inner.rowsBetween(Window.unboundedPreceding, 0))
