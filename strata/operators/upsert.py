@@ -83,7 +83,7 @@ def upsert_partitions(
     Touched partitions are those holding an old copy of a batch key and those receiving
     batch rows; their new content is written to ``staging_root`` first and then swapped
     in by dynamic partition overwrite, and a partition left without rows is emptied.
-    Every other partition is neither read nor written. The table has one writer at a
+    Of every other partition only the keys are read, and nothing is written. The table has one writer at a
     time; the swap is per partition, not one atomic step.
     """
     from strata.operators import sinks
@@ -101,7 +101,7 @@ def upsert_partitions(
     touched = [r[0] for r in touched_partitions(existing, chosen, key, partition).collect()]
     inside = F.col(partition).isin([value for value in touched if value is not None])
     if None in touched:
-        inside = F.coalesce(inside, F.lit(True))
+        inside = inside | F.col(partition).isNull()
     kept = existing.where(inside).join(chosen.select(key), key, "left_anti")
     content = kept.select(*columns).unionByName(chosen)
     content.write.mode("errorifexists").partitionBy(partition).parquet(f"{staging_root}/content")

@@ -162,17 +162,19 @@ def silver_orders(
     return cleaned.select(*silver_order_columns(loaded_at), *[F.col(c) for c in (extra or [])])
 
 
-def rejected_orders(bronze: DataFrame, customers: DataFrame) -> DataFrame:
+def rejected_orders(bronze: DataFrame, customers: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Bronze order rows that yield no silver row, with the first rule each breaks.
 
+    ``extra`` names further columns to carry through (for example ``dt``).
+
     Every bronze row is either in silver at least once or listed here, never both.
     """
     keys = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    typed = join_unique_keys(typed_orders(bronze), keys, "customer_id", "left")
+    typed = join_unique_keys(typed_orders(bronze, extra), keys, "customer_id", "left")
     return (
         typed.withColumn("reason", order_rejection_reason(F.coalesce(F.col("_known"), F.lit(False))))
         .where(F.col("reason").isNotNull())
-        .select(*schemas.BRONZE_ORDERS.fieldNames(), "reason")
+        .select(*schemas.BRONZE_ORDERS.fieldNames(), "reason", *(extra or []))
     )
 
 

@@ -134,7 +134,7 @@ def test_load_report_covers_every_day(spark, scratch):
 
 def test_run_ingestion_dispatch(spark, export, scratch):
     report = ingest.run_ingestion(
-        spark, "csv", {"file_path": export, "multiline": True}, f"{scratch}/landed", D, schemas.LANDED_CUSTOMERS)
+        spark, "csv", {"file_path": export}, f"{scratch}/landed", D, schemas.LANDED_CUSTOMERS)
     assert report.rows == 4
     with pytest.raises(ValueError):
         ingest.run_ingestion(spark, "ftp", {}, f"{scratch}/x", D, schemas.LANDED_CUSTOMERS)
@@ -156,3 +156,12 @@ def test_run_ingestion_from_a_database(spark, scratch):
     got = landing.scan(spark, target, schemas.LANDED_ORDERS).collect()
     assert report.rows == 1 and report.bytes_written > 0
     assert [(r.order_id, r.status, r.dt) for r in got] == [("1", None, D)]
+
+    def landed(folder, **options):
+        for _ in range(2):
+            ingest.run_ingestion(spark, "jdbc", {"url": url, "table": "orders"}, folder, D, schemas.LANDED_ORDERS, **options)
+
+    landed(target, disposition="replace")
+    assert [r.order_id for r in landing.scan(spark, target, schemas.LANDED_ORDERS).collect()] == ["1"]
+    landed(f"{scratch}/flat", partitioned=False, fmt="json")
+    assert [r.order_id for r in spark.read.json(f"{scratch}/flat").collect()] == ["1", "1"]

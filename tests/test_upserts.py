@@ -4,11 +4,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 import brute
 from strata import schemas
-from strata.operators.upsert import upsert, upsert_dated
+from strata.operators.upsert import upsert, upsert_dated, upsert_partitions
 from strata.plans import orders_history
+from strata.sources import landing
 from strata.testing.compare import diff_rows, rows_of_spark, rows_of_tuples
 
 COLS = schemas.SILVER_ORDERS.fieldNames()
@@ -78,3 +80,13 @@ def test_upsert_can_reject_repeated_keys(spark):
     with pytest.raises(DuplicateKeys):
         upsert(None, batch, "order_id", ORDER, on_duplicate="raise")
     assert upsert(None, batch.limit(1), "order_id", ORDER, on_duplicate="raise").count() == 1
+
+
+def test_partition_without_a_date_keeps_its_other_rows(spark, scratch):
+    schema = StructType([StructField("id", StringType()), StructField("n", IntegerType()), StructField("day", DateType())])
+    day = dt.date(2024, 11, 1)
+    steps = ([("a", 1, None), ("b", 1, day)], [("c", 1, None)], [("a", 2, None), ("b", 2, None)])
+    for number, rows in enumerate(steps):
+        upsert_partitions(spark, f"{scratch}/table", schema, spark.createDataFrame(rows, schema), "id", ["n"], "day", f"{scratch}/{number}")
+    found = landing.scan(spark, f"{scratch}/table", schema).collect()
+    assert sorted(map(tuple, found)) == [("a", 2, None), ("b", 2, None), ("c", 1, None)]
