@@ -105,21 +105,23 @@ RULES = (
 )
 
 
-def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], measure: Measure, sample_rows: int = 2000) -> list[Rule]:
+def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
     """The rules by rejections per second of work on up to ``sample_rows`` rows.
 
-    The sample sets nothing but the order, so its bound leaves every verdict as it is.
+    The sample sets nothing but the order, so its bound leaves every verdict as it is. It
+    is taken from as few partitions as hold it, however many there are.
     """
-    sample = docs.limit(sample_rows).cache()
-    total = sample.count()
-    if not total:
+    texts = docs.select("text")
+    rows = texts.take(sample_rows)
+    if not rows:
         return list(rules)
+    sample = docs.sparkSession.createDataFrame(rows, texts.schema)
+    measure = measures(F.col("text")).__getitem__
     timed = []
     for rule in rules:
         began = time.monotonic()
         rejected = sample.select(F.count_if(rule.rejects(measure))).first()[0]
         timed.append((rejected / max(time.monotonic() - began, 1e-3), rule))
-    sample.unpersist()
     return [rule for _, rule in sorted(timed, key=lambda pair: -pair[0])]
 
 
@@ -133,7 +135,7 @@ def passes(rules: list[Rule], measure: Measure) -> Column:
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text no rule rejects, columns unchanged."""
     counts = measures(docs["text"])
-    order = cascade_order(docs, rules, counts.__getitem__)
+    order = cascade_order(docs, rules)
     return docs.where(passes(order, counts.__getitem__))
 
 
@@ -142,7 +144,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     ``kept`` by all of them."""
     base = docs.select("doc_id", "text")
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    order = cascade_order(base, rules, measures(base["text"]).__getitem__)
+    order = cascade_order(base, rules)
     split = base.withColumn("_words", words(F.col("text")))
     counts = measures(F.col("text"), F.col("_words"))
     counted = split.select("doc_id", "text", *(counts[name].alias(name) for name in names))
