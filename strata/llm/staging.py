@@ -12,7 +12,7 @@ def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
     Only a session that runs on one machine may do without the setting; it gets a new
-    temporary folder, which the setting then names.
+    temporary folder, which stays its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -23,9 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all machines share")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return shared_root(spark)
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
