@@ -1,10 +1,12 @@
 """Find test items that leaked into training texts, also edited or paraphrased ones.
 
-Every run of three words of an item is a possible seed. The seeds of an item are the half
-of its runs that is rarest in the corpus, so that phrases common everywhere start no
-search, while a passage that leaked into many texts still has its seeds. Where a text
-holds seeds of an item close together, the words around them are aligned with the item
-(Smith-Waterman on words, letters A-Z in lower case, punctuation ignored).
+Three successive words of an item are a seed, and so are three of four with the third left
+out. Both kinds are also taken from the texts, so a copy has seeds even where every third
+word was replaced, dropped or put in. Where a text holds seeds of an item close together,
+the words around them are aligned with the item (Smith-Waterman on words, letters A-Z in
+lower case, punctuation ignored). No seed is left out for being frequent: a stretch that
+has too few of the item's words to reach the score is passed over before the alignment.
+A copy with a strange word after each single word has no seeds and is not found.
 
 Items are held in blocks of bounded size, and each block reads the texts once, so the
 memory of a task does not grow with the number of items. NULL and empty texts and items
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text_arrays import PUNCTUATION, chain, running_hash, stretch_hash, text_slices, words
+from strata.llm.text_arrays import PUNCTUATION, chain, chain_of, running_hash, stretch_hash, text_slices, words
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -40,15 +42,6 @@ class Block:
     seeds: np.ndarray
     owners: np.ndarray
 
-    def rarest(self, counts: dict[int, int]) -> Block:
-        """Only the rarer half of each item's seeds; ties are kept."""
-        seen = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)], np.int64)
-        keep = np.zeros(len(seen), bool)
-        order = np.argsort(self.owners, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(self.owners[order])) + 1):
-            keep[part] = seen[part] <= np.median(seen[part])
-        return Block(self.ids, self.items, self.seeds[keep], self.owners[keep])
-
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     for first, data, offsets in text_slices(column):
@@ -62,7 +55,7 @@ def item_blocks(items: DataFrame) -> Iterator[Block]:
     held: list[np.ndarray] = []
 
     def block() -> Block:
-        runs = [np.unique(chain(item, min(SEED_WORDS, len(item)))) for item in held]
+        runs = [np.unique(_runs(item, min(SEED_WORDS, len(item)))[0]) for item in held]
         seeds = np.concatenate(runs)
         owners = np.repeat(np.arange(len(held)), [len(r) for r in runs])
         order = np.argsort(seeds, kind="stable")
@@ -80,29 +73,12 @@ def item_blocks(items: DataFrame) -> Iterator[Block]:
         yield block()
 
 
-def _runs(tokens: np.ndarray, least: int) -> np.ndarray:
-    """Seed-sized runs at each word; the shorter runs of very short items follow."""
-    return np.concatenate([chain(tokens, size) for size in range(SEED_WORDS, least - 1, -1)])
-
-
-def _found_seeds(docs: DataFrame, block: Block) -> dict[int, int]:
-    """How often each seed of the block occurs in all texts. At most one count per seed and
-    task is shuffled, and one per seed reaches the driver."""
-    least = min(SEED_WORDS, min(map(len, block.items)))
-    seeds = np.unique(block.seeds)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for _, tokens, _, _, _ in _tokens(batch.column("text")):
-                runs = _runs(tokens, least)
-                at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
-                total += np.bincount(at[seeds[at] == runs], minlength=len(seeds))
-        some = total > 0
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[some].view(np.int64)), pa.array(total[some])], ["seed", "n"])
-
-    found = docs.select(F.lower("text").alias("text")).mapInArrow(rows, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {row["seed"]: row["n"] for row in found.toLocalIterator()}
+def _runs(tokens: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of each run of ``size`` words, for seeds also of those with a gap."""
+    runs = [chain(tokens, size)]
+    if size == SEED_WORDS and len(tokens) > size:
+        runs.append(chain_of([tokens[:-3], tokens[1:-2], tokens[3:]]))
+    return np.concatenate(runs), np.concatenate([np.arange(len(r)) for r in runs])
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -121,34 +97,48 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _matches(tokens: np.ndarray, block: Block, least: int, share: float) -> Iterator[tuple[int, float, int, int]]:
-    """``item, score, first word, end word`` of the best match of each item in one text."""
-    runs = _runs(tokens, least)
-    low, high = np.searchsorted(block.seeds, runs), np.searchsorted(block.seeds, runs, "right")
-    hit = np.flatnonzero(high > low)
-    if not len(hit):
-        return
-    places = np.concatenate([np.full(high[i] - low[i], i) for i in hit])
-    owners = np.concatenate([block.owners[low[i]:high[i]] for i in hit])
-    for owner in np.unique(owners):
-        item = block.items[owner]
-        at = np.unique(places[owners == owner] % max(len(tokens), 1))
-        if len(item) > 2 * SEED_WORDS:  # one shared run of three words is chance
-            near = np.diff(at) <= len(item)
-            at = at[np.append(near, False) | np.append(False, near)]
-        if not len(at):
+def _candidates(tokens: np.ndarray, bounds: np.ndarray, block: Block, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``text, item, places`` of seeds that lie close together, for texts that begin at ``bounds``."""
+    lengths = np.array([len(item) for item in block.items])
+    found = []
+    for size in sizes:
+        runs, at = _runs(tokens, size)
+        low = np.searchsorted(block.seeds, runs)
+        hit = np.flatnonzero(block.seeds[np.minimum(low, len(block.seeds) - 1)] == runs)
+        low, at = low[hit], at[hit]
+        many = np.searchsorted(block.seeds, runs[hit], "right") - low
+        within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        found.append((block.owners[np.repeat(low, many) + within], np.repeat(at, many)))
+    owners, places = (np.concatenate(part) for part in zip(*found, strict=True))
+    texts = np.searchsorted(bounds, places, "right") - 1
+    order = np.lexsort((places, owners, texts))
+    owners, places, texts = owners[order], places[order], texts[order]
+    new = np.append(True, (np.diff(texts) > 0) | (np.diff(owners) > 0) | (np.diff(places) > 0))[:len(places)]
+    owners, places, texts = owners[new], places[new], texts[new]
+    near = (np.diff(texts) == 0) & (np.diff(owners) == 0) & (np.diff(places) <= lengths[owners[1:]])
+    # One shared seed is chance, except for items that hardly have more.
+    kept = (np.append(near, False) | np.append(False, near))[:len(places)] | (lengths[owners] <= 2 * SEED_WORDS)
+    owners, places, texts = owners[kept], places[kept], texts[kept]
+    cuts = np.flatnonzero((np.diff(texts) > 0) | (np.diff(owners) > 0)) + 1
+    for first, last in zip([0, *cuts], [*cuts, len(places)], strict=True):
+        if last > first:
+            yield int(texts[first]), int(owners[first]), places[first:last] - bounds[texts[first]]
+
+
+def _best_match(tokens: np.ndarray, item: np.ndarray, at: np.ndarray, share: float) -> tuple[float, int, int] | None:
+    """``score, first word, end word`` of the item's best match near the places ``at``."""
+    best = (0.0, 0, 0)
+    for group in np.split(at, np.flatnonzero(np.diff(at) > 2 * len(item)) + 1):
+        first = max(0, int(group[0]) - 2 * len(item))
+        stretch = tokens[first:int(group[-1]) + 2 * len(item) + SEED_WORDS]
+        if np.isin(item, stretch).sum() < share * len(item):
             continue
-        best = (0.0, 0, 0)
-        for group in np.split(at, np.flatnonzero(np.diff(at) > 2 * len(item)) + 1):
-            first = max(0, int(group[0]) - 2 * len(item))
-            stretch = tokens[first:int(group[-1]) + 2 * len(item)]
-            score, end = align(item, stretch)
-            if score > best[0]:
-                _, length = align(item[::-1], stretch[:end][::-1])
-                best = (score, first + end - length, first + end)
-        score = best[0] / (MATCH * len(item))
-        if score >= share:
-            yield int(owner), score, best[1], best[2]
+        score, end = align(item, stretch)
+        if score > best[0]:
+            _, length = align(item[::-1], stretch[:end][::-1])
+            best = (score, first + end - length, first + end)
+    score = best[0] / (MATCH * len(item))
+    return (score, *best[1:]) if best[0] and score >= share else None
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.5) -> DataFrame:
@@ -158,21 +148,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.5) -> DataFra
     """
     schema = "doc_id long, item_id long, score double, first_word long, end_word long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for whole in item_blocks(items):
-        block = whole.rarest(_found_seeds(docs, whole))
-        least = min(SEED_WORDS, min(map(len, block.items)))
+    for block in item_blocks(items):
+        sizes = sorted({min(SEED_WORDS, len(item)) for item in block.items})
 
-        def rows(batches: Iterator[pa.RecordBatch], block=block, least=least) -> Iterator[pa.RecordBatch]:
+        def rows(batches: Iterator[pa.RecordBatch], block=block, sizes=sizes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = []
                 ids = batch.column("doc_id")
                 for first, tokens, bounds, _, _ in _tokens(batch.column("text")):
-                    runs = _runs(tokens, least)
-                    at = np.minimum(np.searchsorted(block.seeds, runs), len(block.seeds) - 1)
-                    hits = np.flatnonzero(block.seeds[at] == runs) % max(len(tokens), 1) if least == SEED_WORDS else np.arange(len(tokens))
-                    for row in np.unique(np.searchsorted(bounds, hits, "right") - 1):
-                        for match in _matches(tokens[bounds[row]:bounds[row + 1]], block, least, share):
-                            out.append((ids[first + int(row)].as_py(), int(block.ids[match[0]]), *match[1:]))
+                    for row, owner, at in _candidates(tokens, bounds, block, sizes):
+                        match = _best_match(tokens[bounds[row]:bounds[row + 1]], block.items[owner], at, share)
+                        if match:
+                            out.append((ids[first + row].as_py(), int(block.ids[owner]), *match))
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in out], pa_schema)
 
         names = ["doc_id", "item_id", "score", "first_word", "end_word"]

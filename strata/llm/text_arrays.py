@@ -102,7 +102,12 @@ def chain(tokens: np.ndarray, size: int) -> np.ndarray:
     if len(tokens) < size or not size:
         return tokens[:0]
     count = len(tokens) - size + 1
-    total = np.full(count, np.uint64(size))
-    for step in range(size):
-        total = total * np.uint64(BASE) + tokens[step:step + count]
+    return chain_of([tokens[step:step + count] for step in range(size)])
+
+
+def chain_of(columns: list[np.ndarray]) -> np.ndarray:
+    """Hash of each row of values; successive values hash as in :func:`chain`."""
+    total = np.full(len(columns[0]), np.uint64(len(columns)))
+    for column in columns:
+        total = total * np.uint64(BASE) + column
     return mixed(total)

@@ -74,6 +74,20 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert decontamination.without_leaks(table, tests.limit(0)).count() == len(texts)
 
 
+def test_heavily_edited_items_are_found(spark):
+    items = [" ".join(words[:30]) for words in word_lists(7, 40) if len(words) >= 30]
+    texts = []
+    for every in (3, 4, 5):
+        for item in items:
+            words = [f"new{i}" if i % every == every - 1 else word for i, word in enumerate(item.split())]
+            texts.append(" ".join(["before"] * 9 + words + ["after"] * 9))
+    for common in (0, 50):  # the items' words may also be frequent in the corpus
+        docs = spark.createDataFrame(list(enumerate(texts + items * common)), DOCS)
+        tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+        found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, tests).collect()}
+        assert found == {(i, i % len(items)) for i in range(len(texts) + common * len(items))}
+
+
 def test_repeated_bytes_match_all_windows(spark):
     pick = random.Random(6)
     base = ["".join(pick.choice("abcdé ") for _ in range(pick.randrange(150, 900))) for _ in range(12)]
