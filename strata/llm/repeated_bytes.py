@@ -8,11 +8,15 @@ at chosen places, since a row per byte would be many times the corpus:
    73 bytes; one that is alone in its bucket belongs to no repeated window and is dropped.
 2. Each bucket is refined by the text around its members. Members that agree on all windows
    around them are settled, and one of them stands for the rest.
-3. Members that differ somewhere around are refined again, window by window.
+3. The windows of members that differ are taken in blocks of 16 neighbours. A block that
+   recurs as a whole is settled, again with one standing for the rest; one whose common
+   middle does not recur has no repeated window.
+4. Every window of the blocks that are left is looked up by its own hash.
 
 Texts are UTF-8 bytes; NULL and empty texts have none. Matches never cross documents, but
-may lie in one document and may overlap. Document ids must be unique and not NULL. In step
-3 a task holds the members of one bucket that differ from each other, not their copies.
+may lie in one document and may overlap. Document ids must be unique and not NULL. Equal
+strings are brought together by Spark's sort, which can spill to disk, so no bucket has to
+fit into memory.
 """
 
 from __future__ import annotations
@@ -30,8 +34,7 @@ from strata.llm.text_arrays import running_hash, stretch_hash, text_slices
 LEAST = 200
 SPAN = 128  # windows that hold one anchor; a power of two
 ANCHOR = LEAST - SPAN + 1
-# Differing members are compared together from about this many on.
-GATHERED = 8192
+BLOCK = 16  # neighbouring windows that are first compared together; divides SPAN
 
 
 def _extreme(values: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -50,36 +53,37 @@ def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), np.maximum) == hashes), least
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """``batch, row, bytes, sums, hashes`` of every text that has a window."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int, np.ndarray]]:
+    """``batch, row, bytes, sums`` of every text that has a window."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column("text")):
             for row in np.flatnonzero(np.diff(offsets) >= LEAST):
                 own = data[offsets[row]:offsets[row + 1]]
-                sums = running_hash(own)
-                places = np.arange(len(own) - ANCHOR + 1)
-                yield batch, first + int(row), own, sums, stretch_hash(sums, places, places + ANCHOR)
+                yield batch, first + int(row), len(own), running_hash(own)
+
+
+def _hashes(sums: np.ndarray) -> np.ndarray:
+    """Hash of the anchor-sized string at every place."""
+    places = np.arange(len(sums) - ANCHOR)
+    return stretch_hash(sums, places, places + ANCHOR)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple] = []
+def _gathered(rows: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Columns of single texts put together to batches; unsigned columns are hashes."""
+    held: list[tuple[np.ndarray, ...]] = []
     size = 0
 
     def out() -> pa.RecordBatch:
         parts = [np.concatenate(column) for column in zip(*held, strict=True)]
-        return pa.RecordBatch.from_arrays([_signed(parts[0]), _signed(parts[1]), pa.array(parts[2]), pa.array(parts[3])],
-                                          ["anchor", "around", "doc_id", "place"])
-
-    for batch, row, own, sums, hashes in _texts(batches):
-        places, _ = anchors(hashes)
-        low, high = np.maximum(places - SPAN + 1, 0), np.minimum(places + LEAST, len(own))
-        around = stretch_hash(sums, low, high) + (places - low).astype(np.uint64)
-        held.append((hashes[places], around, np.full(len(places), batch.column("doc_id")[row].as_py()), places.astype(np.int32)))
-        size += len(places)
+        return pa.RecordBatch.from_arrays([_signed(part) if part.dtype == np.uint64 else pa.array(part) for part in parts], names)
+
+    for columns in rows:
+        held.append(columns)
+        size += len(columns[0])
         if size > 50_000:
             yield out()
             held, size = [], 0
@@ -87,67 +91,73 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the anchors listed in ``places``: the text of the windows that are theirs."""
-    names = ["anchor", "doc_id", "start", "stretch"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    rows: list[tuple] = []
-    for batch, row, own, _, hashes in _texts(batches):
-        _, least = anchors(hashes)
-        doc = batch.column("doc_id")[row].as_py()
-        for place in batch.column("places")[row].as_py():
-            low, high = max(0, place - SPAN + 1), min(place, len(least) - 1)
-            theirs = np.flatnonzero(least[low:high + 1] == hashes[place]) + low
-            # A window belongs to the first of equal anchors in it.
-            before = np.flatnonzero(hashes[low:place] == hashes[place])
-            if len(before):
-                theirs = theirs[theirs > low + before[-1]]
-            if len(theirs):
-                key = int(hashes[place:place + 1].view(np.int64)[0])
-                rows.append((key, doc, int(theirs[0]), own[theirs[0]:theirs[-1] + LEAST].tobytes()))
-        if len(rows) > 5000:
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
-            rows = []
-    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
-
-
-def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
-    """Runs of repeated windows among whole buckets, as the bytes that they cover."""
-    text = rows["stretch"].combine_chunks().cast(pa.large_binary())
-    offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
-    data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    sizes = np.diff(offsets) - LEAST + 1
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    starts = (offsets[:-1] - offsets[0])[row] + within
-    _, which, counts = np.unique(stretch_hash(running_hash(data), starts, starts + LEAST), return_inverse=True, return_counts=True)
-    found = np.flatnonzero(counts[which] > 1)
-    if not len(found):
-        return pa.RecordBatch.from_arrays([pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())], ["doc_id", "start", "end"])
-    new = np.append(True, (np.diff(found) > 1) | (np.diff(row[found]) > 0))
-    first, last = found[new], found[np.append(new[1:], True)]
-    begin = rows["start"].to_numpy()[row[first]]
-    return pa.RecordBatch.from_arrays([pa.array(rows["doc_id"].to_numpy()[row[first]]), pa.array((begin + within[first]).astype(np.int32)),
-                                       pa.array((begin + within[last] + LEAST).astype(np.int32))], ["doc_id", "start", "end"])
-
-
-def _refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares buckets in rows sorted by anchor; a bucket is never cut."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if sum(map(len, held)) >= GATHERED and len(batch):
-            keys = batch.column("anchor").to_numpy()
-            last = held[-1].column("anchor")[-1].as_py()
-            cut = int(np.searchsorted(keys, last, "right"))
-            held.append(batch.slice(0, cut))
-            batch = batch.slice(cut)
-            if len(batch):
-                yield _repeated_windows(pa.Table.from_batches(held))
-                held = []
-        if len(batch):
-            held.append(batch)
-    if held:
-        yield _repeated_windows(pa.Table.from_batches(held))
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch, row, size, sums in _texts(batches):
+            hashes = _hashes(sums)
+            places, _ = anchors(hashes)
+            low, high = np.maximum(places - SPAN + 1, 0), np.minimum(places + LEAST, size)
+            around = stretch_hash(sums, low, high) + (places - low).astype(np.uint64)
+            yield hashes[places], around, np.full(len(places), batch.column("doc_id")[row].as_py()), places.astype(np.int32)
+
+    return _gathered(rows(), ["anchor", "around", "doc_id", "place"])
+
+
+def _own_windows(hashes: np.ndarray, least: np.ndarray, place: int) -> np.ndarray:
+    """The windows whose anchor is at ``place``, which are neighbours."""
+    low, high = max(0, place - SPAN + 1), min(place, len(least) - 1)
+    theirs = np.flatnonzero(least[low:high + 1] == hashes[place]) + low
+    # A window belongs to the first of equal anchors in it.
+    before = np.flatnonzero(hashes[low:place] == hashes[place])
+    return theirs[theirs > low + before[-1]] if len(before) else theirs
+
+
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two rows for each block of windows of the anchors listed in ``places``: one keyed by
+    all bytes of its windows (``whole``), one by the bytes that any window there has."""
+
+    def rows() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch, row, _, sums in _texts(batches):
+            hashes = _hashes(sums)
+            _, least = anchors(hashes)
+            places = np.array(batch.column("places")[row].as_py(), np.int64)
+            own = [_own_windows(hashes, least, place) for place in places.tolist()]
+            windows, place = np.concatenate(own), np.repeat(places, [len(w) for w in own])
+            if not len(windows):
+                continue
+            # Blocks are counted from the anchor, so that equal windows lie in equal blocks.
+            block = (place - windows) // BLOCK
+            new = np.append(True, (np.diff(place) != 0) | (np.diff(block) != 0))
+            first, last = windows[new], windows[np.append(new[1:], True)]
+            middle = (place - block * BLOCK)[new]
+            keys = stretch_hash(sums, first, last + LEAST), stretch_hash(sums, middle, middle - BLOCK + 1 + LEAST)
+            yield (np.concatenate(keys), np.full(2 * len(first), batch.column("doc_id")[row].as_py()),
+                   np.tile(first * BLOCK + last - first, 2), np.repeat([True, False], len(first)))
+
+    return _gathered(rows(), ["key", "doc_id", "block", "whole"])
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of the listed ``blocks``."""
+
+    def rows() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch, row, _, sums in _texts(batches):
+            blocks = np.array(batch.column("blocks")[row].as_py(), np.int64)
+            windows = _ranges(blocks // BLOCK, blocks % BLOCK + 1)
+            yield stretch_hash(sums, windows, windows + LEAST), np.full(len(windows), batch.column("doc_id")[row].as_py()), windows.astype(np.int32)
+
+    return _gathered(rows(), ["key", "doc_id", "start"])
+
+
+def _recurring(rows: DataFrame, place: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once; ``later`` is false for one row of each key."""
+    order = Window.partitionBy("key").orderBy("doc_id", place)
+    looked = rows.withColumns({"later": F.lag("doc_id").over(order).isNotNull(), "followed": F.lead("doc_id").over(order).isNotNull()})
+    return looked.where("later OR followed").drop("key", "followed")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -164,9 +174,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     differs = (F.col("low") != F.col("high")) & ~F.coalesce(F.col("before") == F.col("around"), F.lit(False))
     marked = staged(looked.select("doc_id", "place", settled.alias("settled"), differs.alias("differs")).where("settled OR differs"), "anchors")
     places = marked.where("differs").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    stretches = texts.join(places, "doc_id").mapInArrow(_differing, "anchor long, doc_id long, start int, stretch binary")
-    refined = staged(stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _refined, "doc_id long, start int, end int"), "refined")
+    blocks = staged(_recurring(texts.join(places, "doc_id").mapInArrow(
+        _block_rows, "key long, doc_id long, block long, whole boolean"), "block"), "blocks")
+    left = blocks.groupBy("doc_id").agg(F.array_except(
+        F.collect_list(F.when(~F.col("whole"), F.col("block"))),
+        F.collect_list(F.when(F.col("whole") & F.col("later"), F.col("block")))).alias("blocks")).where("size(blocks) > 0")
+    windows = _recurring(texts.join(left, "doc_id").mapInArrow(_window_rows, "key long, doc_id long, start int"), "start")
+    first = F.floor(F.col("block") / BLOCK).cast("int")
+    whole = blocks.where("whole").select("doc_id", first.alias("start"), (first + F.col("block") % BLOCK + LEAST).cast("int").alias("end"))
+    refined = whole.union(windows.select("doc_id", "start", (F.col("start") + LEAST).alias("end")))
     around = marked.where("settled").select(
         "doc_id", F.greatest(F.col("place") - SPAN + 1, F.lit(0)).alias("start"), (F.col("place") + LEAST).alias("end"))
     return around.union(refined)

@@ -106,3 +106,15 @@ def test_repeated_bytes_match_all_windows(spark):
                 gone[k:k + 200] = True
         assert found[i].kept == bytes(b for b, g in zip(data, gone, strict=True) if not g), i
         assert found[i].n_removed == gone.sum() and found[i].n_spans == np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1)
+
+
+def test_common_passages_are_never_gathered_in_python(spark, monkeypatch):
+    pick = random.Random(8)
+    passages = ["".join(pick.choice("abcdefgh ") for _ in range(size)) for size in (100, 190, 230)]
+    texts = ["".join(pick.choice("abcdefgh ") for _ in range(300)) + passages[i % 3] + "".join(pick.choice("abcdefgh ") for _ in range(300)) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    read, step = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, *a, **b: read.append(self.columns) or step(self, *a, **b))
+    found = {r.doc_id: r for r in repeated_bytes.without_repeats(docs).collect()}
+    assert all("text" in columns for columns in read)  # one text at a time, not all holders of a passage
+    assert all((found[i].n_removed >= 230) == (i % 3 == 2) and (i % 3 == 2 or not found[i].n_removed) for i in range(300))
