@@ -1,7 +1,9 @@
 """Allow or block pages by URL: by the longest fitting rule, else by the words in the URL.
 
 Host names are often words run together. Each label of a host is split into the most
-likely sequence of words (Viterbi over word frequencies, counted in the pages' own text and URLs).
+likely sequence of words (Viterbi over word frequencies). Words are counted in the pages'
+visible text without addresses and without the names of the page's own host, since a name
+that is known as a word would not be split.
 A multinomial naive Bayes model of those words and the path's words learns which words go
 with hosts named after unwanted topics, and judges the URLs that no rule fits. Rules are
 decisions on single sites and teach it nothing.
@@ -14,6 +16,7 @@ every URL without a rule is allowed.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.page_text import page_lines
 from strata.llm.staging import staged
 
 # host, path, verdict; a rule also fits the host's subdomains.
@@ -39,6 +43,9 @@ TOPICS = ("adult", "bet", "bets", "betting", "casino", "poker", "porn", "sex", "
 BUCKETS = 1 << 16
 LONGEST_WORD = 20
 UNKNOWN_PER_LETTER = math.log(30)
+WORD = re.compile(r"[a-z]+")
+# Anything with a scheme or with a dot between letters or digits, such as a host or a mail address.
+ADDRESS = re.compile(r"\S*(?:://|[a-z0-9]\.[a-z0-9])\S*")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -63,6 +70,24 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode(found).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
+def visible_words(pages: DataFrame) -> DataFrame:
+    """``text`` of every row of ``pages`` (``url, html``) as readers see it, without addresses
+    and the labels of the page's own host."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                texts = []
+                for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
+                    own = set(re.split(r"[.-]", host))
+                    text = ADDRESS.sub(" ", "\n".join(line for line, _ in page_lines(html or "")).lower())
+                    texts.append(WORD.sub(lambda word, own=own: " " if word[0] in own else word[0], text))
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+
+    return pages.select(host_and_path(F.col("url"))[0].alias("host"), "html").mapInArrow(rows, "text string")
+
+
 def best_split(label: str, starts: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> list[str]:
     """The cheapest way to cover ``label`` with known words; other letters stand alone at a
     higher cost and are joined again."""
@@ -115,7 +140,8 @@ def _tokens(judged: DataFrame, counts: DataFrame, topics: tuple[str, ...]) -> Da
     """``judged`` with ``tokens``, the buckets of the host's and the path's words, and
     ``unwanted``, whether the host's words name one of ``topics``."""
     names = judged.select("host").distinct().select("host", F.explode(F.split("host", "[.-]")).alias("label"))
-    parts = split_labels(names.select("label").where(F.length("label") > 2).distinct(), counts)
+    # A label that is a topic stays whole, also where no text has the word.
+    parts = split_labels(names.select("label").where((F.length("label") > 2) & ~F.col("label").isin(*topics)).distinct(), counts)
     words = names.join(parts, "label", "left").select("host", F.explode(F.coalesce("words", F.array("label"))).alias("word"))
     hosts = words.groupBy("host").agg(F.collect_list("word").alias("host_words"))
     path = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), "[^a-z0-9]+"), lambda word: word != "")
@@ -167,4 +193,4 @@ def judge_urls(pages: DataFrame, counts: DataFrame, rules=RULES, topics: tuple[s
 def judge_urls_query(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every page's URL under ``root``."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
-    return judge_urls(pages, staged(word_counts(pages.select(F.concat_ws(" ", "url", "html").alias("text"))), "word-counts"))
+    return judge_urls(pages, staged(word_counts(visible_words(pages)), "word-counts"))

@@ -38,6 +38,16 @@ def test_rules_come_before_words(spark):
                      5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "block"), 9: (None, "allow")}
 
 
+def test_large_hosts_with_joined_names_are_split(spark, scratch):
+    # The pages are made up for this test.
+    story = "<p>A garden is free to visit. The casino is closed, and freedom has its price for everyone in town.</p>"
+    own = "<p>Welcome to Freecasino, see www.freecasino.org</p><a href='http://freecasino.org/a'>more</a>"
+    rows = [(i, f"http://freecasino.org/p{i}", own) for i in range(200)] + [(1000 + i, f"http://town{i}.org/a", story + "<a href='http://freecasino.org/'>x</a>") for i in range(300)]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls_query(spark, scratch).collect()}
+    assert all(verdict == ("block" if page < 1000 else "allow") for page, verdict in found.items()) and len(found) == 500
+
+
 def test_derivatives_refer_to_their_response(spark):
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: 1\r\n\r\n".encode() + "<p>caf\xe9</p>".encode("latin-1")
     record = warc.write_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>"), ("WARC-Target-URI", "http://a/")], http)
