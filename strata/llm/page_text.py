@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
-SKIPPED = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title", "head"}
+# A head needs no entry: all that may stand in it is skipped by itself or has no text, and
+# anything else begins the body, with or without </head>.
+SKIPPED = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title"}
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 MAIN = {"article", "main"}
 BOXES = ASIDE | MAIN | {"div", "section", "ul", "ol", "table", "figure", "details", "body"}

@@ -16,6 +16,12 @@ def test_markup_decides_inside_marked_pages():
     assert page_text.main_text(page_text.page_lines(html), []) == "A & B\nOne two\nThree four"
 
 
+def test_head_may_be_left_open():
+    head = "<!doctype html><head><meta charset=utf-8><title>t</title><style>p{}</style><link rel=x href=y>"
+    for start in ("</head><body>", "<body>", ""):
+        assert page_text.page_lines(f"{head}{start}<p>One<p>Two") == [("One", ""), ("Two", "")]
+
+
 def test_neighbours_decide_on_other_pages(spark):
     frame = "<p>Top</p><p>{}</p><p>Subscribe now</p>"
     rows = [(1, "http://a.org/x/1", frame.format("first story")), (2, "http://a.org/x/2", frame.format("second story")), (3, None, None),
