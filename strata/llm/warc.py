@@ -5,7 +5,10 @@ response they refer to, its address and date, and the digest of the payload they
 from. The metadata lists the response's own headers. New record names follow from the
 response's name, so that a repeated run gives the same records.
 
-A record that is NULL, cut short or no response gives nothing but a row of type ``error``,
+Chunked transfer and gzip or deflate encodings are undone first. Archives may undo them and
+keep the header; a payload that does not begin like a chunk or gzip data is taken as it is.
+
+A record that is NULL, cut short, no response or in another encoding gives nothing but a row of type ``error``,
 so that no input is lost in silence. Repeated records are each converted.
 """
 
@@ -14,7 +17,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +29,8 @@ from pyspark.sql import functions as F
 from strata.llm.page_text import page_lines
 
 END = b"\r\n\r\n"
+GZIP = b"\x1f\x8b"
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 COLUMNS = ("record_id", "record_type", "refers_to", "target_uri", "payload_digest", "record")
 
 
@@ -49,7 +56,7 @@ def read_headers(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
 
 def read_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """Headers by lower-case name, and the block."""
-    first, pairs, rest = read_headers(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)
+    first, pairs, rest = read_headers(gzip.decompress(data) if data[:2] == GZIP else data)
     headers = {name.lower(): value for name, value in pairs}
     size = int(headers.get("content-length", -1))
     if not first.startswith("WARC/") or size < 0 or len(rest) < size:
@@ -57,20 +64,68 @@ def read_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:size]
 
 
+def _unchunked(data: bytes) -> bytes:
+    parts, at = [], 0
+    while head := CHUNK.match(data, at):
+        size = int(head[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(data[head.end():head.end() + size])
+        at = head.end() + size + 2
+        if data[at - 2:at] != b"\r\n":
+            break
+    if not parts:
+        return data
+    raise ValueError("chunks do not end")
+
+
+def _inflated(data: bytes, bits: int) -> bytes:
+    parts = []
+    while data:
+        stream = zlib.decompressobj(bits)
+        parts.append(stream.decompress(data))
+        if not stream.eof:
+            raise ValueError("compressed data do not end")
+        data = stream.unused_data if stream.unused_data[:2] == GZIP else b""
+    return b"".join(parts)
+
+
+def without_encodings(http: list[tuple[str, str]], header: str, data: bytes) -> bytes:
+    """``data`` before the encodings that ``header`` lists were applied."""
+    names = [name.strip().lower() for key, value in http if key.lower() == header for name in value.split(",")]
+    for name in reversed(names):
+        if not data or name in ("", "identity"):
+            continue
+        if name == "chunked":
+            data = _unchunked(data)
+        elif name in ("gzip", "x-gzip"):
+            data = _inflated(data, 31) if data[:2] == GZIP else data
+        elif name == "deflate":
+            try:
+                data = _inflated(data, 15)
+            except zlib.error:  # many servers leave out the zlib header
+                data = _inflated(data, -15)
+        else:
+            raise ValueError(f"unknown encoding {name}")
+    return data
+
+
 def derived(record: bytes) -> Iterator[tuple[str, str, str, str, str, bytes]]:
     """The ``COLUMNS`` of both records made from one response."""
     source, block = read_record(record)
     if source.get("warc-type") != "response":
         raise ValueError("not a response")
     status, http, payload = read_headers(block)
+    payload = without_encodings(http, "transfer-encoding", payload)
+    page = without_encodings(http, "content-encoding", payload)
     name, uri, date = source["warc-record-id"], source.get("warc-target-uri", ""), source.get("warc-date", "")
     found = source.get("warc-payload-digest") or digest(payload)
     kind = next((value for key, value in http if key.lower() == "content-type"), "")
     charset = kind.partition("charset=")[2].strip("\"' ;") or "utf-8"
     try:
-        html = payload.decode(charset, "replace")
+        html = page.decode(charset, "replace")
     except LookupError:
-        html = payload.decode("utf-8", "replace")
+        html = page.decode("utf-8", "replace")
     text = "\n".join(line for line, _ in page_lines(html))
     fields = [("http-status", status), *((f"http-header-{key.lower()}", value) for key, value in http),
               ("source-payload-digest", found), ("source-content-length", str(len(payload)))]
@@ -95,7 +150,7 @@ def derive_records(responses: DataFrame, key: str) -> DataFrame:
                     own = batch.column(0)[row].as_py()
                     try:
                         out += [(own, *found) for found in derived(batch.column(1)[row].as_py() or b"")]
-                    except (ValueError, KeyError, OSError, EOFError):
+                    except (ValueError, KeyError, OSError, EOFError, zlib.error):
                         out.append((own, None, "error", None, None, None, None))
                 kinds = [batch.column(0).type, *[pa.string()] * 5, pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], [key, *COLUMNS])
