@@ -8,7 +8,8 @@ headers, footers, sidebars, notices, adverts, forms, reader comments) never stay
 lines inside an ``article`` or ``main`` element always do, since copies of an article and
 licence lines are shared too. So the comparison decides for pages without such an element.
 
-Pages that stand at the edge of a partition have a neighbour on one side only. NULL and
+Pages are dealt out in stretches of that order, and each stretch also gets the page before
+it and the page after it, so the result does not depend on the number of partitions. NULL and
 empty pages give an empty text and are nobody's neighbour. Repeated rows are each
 returned.
 """
@@ -129,19 +130,19 @@ def _nearness(a: tuple[str, str], b: tuple[str, str]) -> int:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages in URL order; three are held at a time."""
+    """Texts of the pages that are a stretch's own, in URL order; three are held at a time."""
 
     def pages() -> Iterator[tuple]:
         for batch in batches:
             for row in range(len(batch)):
-                page, url, host, path, html = (column[row].as_py() for column in batch.columns)
-                yield page, url, (host, path), page_lines(html or "")
+                page, url, host, path, html, stretch, own = (column[row].as_py() for column in batch.columns)
+                yield page, url, (host, path), page_lines(html or ""), stretch, own
 
     def texts() -> Iterator[tuple]:
         before, current = None, None
         for after in _with_end(pages()):
-            if current is not None:
-                near = [(_nearness(current[2], p[2]), p[3]) for p in (before, after) if p is not None and p[3]]
+            if current is not None and current[5]:
+                near = [(_nearness(current[2], p[2]), p[3]) for p in (before, after) if p is not None and p[3] and p[4] == current[4]]
                 best = max(near, key=lambda pair: pair[0], default=(-1, []))
                 yield current[0], current[1], main_text(current[3], best[1] if best[0] >= 0 else [])
             before, current = current, after
@@ -165,14 +166,33 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
 
+def _stretches(keys: DataFrame) -> DataFrame:
+    """One row with the first and the last ``key`` of stretches of about equal size, in order."""
+    spark = keys.sparkSession
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ends = keys.repartitionByRange(count, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    listed = ends.agg(F.sort_array(F.collect_list("low")).alias("lows"), F.sort_array(F.collect_list("high")).alias("highs"))
+    # Fixed here, so that every later step sees the same stretches.
+    return spark.createDataFrame(listed.collect(), listed.schema)
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``)."""
     url = F.coalesce(F.col("url"), F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1))
     path = F.regexp_extract(url, r"^.*?://[^/?#]*([^?#]*)", 1)
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), path.alias("path"), "html")
-    ordered = rows.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return ordered.mapInArrow(_compared, "page_id long, url string, text string")
+    page = F.col("page_id").cast("long")
+    # The whole row decides the order, so that only equal rows can change places.
+    key = F.struct(host.alias("host"), path.alias("path"), page.alias("page"), url.alias("address"), F.xxhash64("html").alias("content"))
+    rows = pages.select(page.alias("page_id"), "url", "html", key.alias("key"))
+    placed = rows.crossJoin(F.broadcast(_stretches(rows.select("key")))).withColumn(
+        "home", F.size(F.filter("lows", lambda low: low <= F.col("key"))) - 1)
+    home = F.col("home")
+    goes = F.array(home, F.when(F.col("key") == F.get("highs", home), home + 1), F.when(F.col("key") == F.get("lows", home), home - 1))
+    dealt = placed.select("page_id", "url", "key", "html", "home", F.explode(F.array_compact(goes)).alias("stretch"))
+    ordered = dealt.repartitionByRange("stretch").sortWithinPartitions("stretch", "key")
+    return ordered.select("page_id", "url", "key.host", "key.path", "html", "stretch", (home == F.col("stretch")).alias("own")).mapInArrow(
+        _compared, "page_id long, url string, text string")
 
 
 def page_texts_query(spark: SparkSession, root: str) -> DataFrame:

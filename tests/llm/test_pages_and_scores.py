@@ -30,6 +30,21 @@ def test_neighbours_decide_on_other_pages(spark):
     assert sorted((r.page_id, r.text) for r in found if r.page_id != 1) == [(2, "second story"), (3, ""), (4, ""), (5, "alone")]
 
 
+def test_pages_at_partition_edges_have_both_neighbours(spark):
+    # Only the two pages of a section share its heading, so the wrong neighbour leaves it in.
+    rows = [(i, f"http://a.org/{i // 2:02}/{i % 2}", f"<p>Section {i // 2}</p><p>story {i}</p><p>Subscribe now</p>") for i in range(40)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = page_text.page_texts(spark.createDataFrame(rows, PAGES)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.page_id, r.text) for r in found) == [(i, f"story {i}") for i in range(40)]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert len(page_text.shared_lines(list("abcbdab"), list("bdcaba"))) == 4
     assert page_text.shared_lines([], ["a"]) == set()
