@@ -88,6 +88,14 @@ def test_heavily_edited_items_are_found(spark):
         assert found == {(i, i % len(items)) for i in range(len(texts) + common * len(items))}
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    text = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, "other words")], DOCS)
+    tests = spark.createDataFrame([(1, "w40"), (2, "w7 w8"), (3, "w20 w21 w22"), (4, "w99")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in decontamination.find_leaks(docs, tests).collect()}
+    assert found == {(1, 1, 40, 41), (1, 2, 7, 9), (1, 3, 20, 23)}
+
+
 def test_repeated_bytes_match_all_windows(spark):
     pick = random.Random(6)
     base = ["".join(pick.choice("abcdé ") for _ in range(pick.randrange(150, 900))) for _ in range(12)]
