@@ -7,7 +7,7 @@ of the latest date, which :func:`upsert_dated` does in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
@@ -68,6 +68,12 @@ def touched_partitions(target: DataFrame, batch: DataFrame, key: str, partition:
     return old.unionByName(batch.select(partition)).distinct()
 
 
+def is_one_of(column: str, values) -> Column:
+    """Whether a column holds one of the values, of which NULL may be one."""
+    found = F.col(column).isin([value for value in values if value is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def upsert_partitions(
     spark,
     table_root: str,
@@ -83,10 +89,12 @@ def upsert_partitions(
     Touched partitions are those holding an old copy of a batch key and those receiving
     batch rows; their new content is written to ``staging_root`` first and then swapped
     in by dynamic partition overwrite, and a partition left without rows is emptied.
-    Of every other partition only the keys are read, and nothing is written. The table has one writer at a
-    time; the swap is per partition, not one atomic step.
+    Stored key ranges (:class:`strata.operators.key_ranges.KeyRanges`) tell which other
+    partitions could hold a batch key; their keys are read, and all others stay unopened.
+    The table has one writer at a time; the swap is per partition, not one atomic step.
     """
     from strata.operators import sinks
+    from strata.operators.key_ranges import KeyRanges
     from strata.sources import landing
 
     columns = schema.fieldNames()
@@ -97,11 +105,14 @@ def upsert_partitions(
     if existing is None:
         chosen.write.partitionBy(partition).parquet(table_root)
         return
+    ranges = KeyRanges(spark, table_root, key, partition)
+    held, new = ranges.stored() or ranges.of(existing), ranges.of(chosen)
+    near = existing.where(is_one_of(partition, ranges.overlapping(held, new)))
     # One value per partition (a day), so a short list on the driver.
-    touched = [r[0] for r in touched_partitions(existing, chosen, key, partition).collect()]
-    inside = F.col(partition).isin([value for value in touched if value is not None])
-    if None in touched:
-        inside = inside | F.col(partition).isNull()
+    touched = [r[0] for r in touched_partitions(near, chosen, key, partition).collect()]
+    # Before the table changes, so that a stop leaves ranges that are too wide, never too narrow.
+    ranges.store(ranges.widened(held, new), schema)
+    inside = is_one_of(partition, touched)
     kept = existing.where(inside).join(chosen.select(key), key, "left_anti")
     content = kept.select(*columns).unionByName(chosen)
     content.write.mode("errorifexists").partitionBy(partition).parquet(f"{staging_root}/content")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: timestamps without a zone are read as such, adaptive
@@ -44,3 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return str(root).rstrip("/")
 
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for a job that is given none, under the shared folder.
+
+    Only a session on one machine may do without ``spark.checkpoint.dir``; it gets a
+    temporary folder, which stays its checkpoint folder.
+    """
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root}/{label}-{uuid.uuid4().hex}"

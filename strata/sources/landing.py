@@ -33,16 +33,21 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def register_table(spark: SparkSession, name: str, root: str, schema: StructType, column: str = "dt") -> DataFrame:
+def register_table(
+    spark: SparkSession, name: str, root: str, schema: StructType, column: str | None = "dt"
+) -> DataFrame:
     """Create or replace a typed table over a landing folder and discover its partitions.
 
     Values are read as declared and never re-typed. Run it after each load: the
-    catalog only shows partitions it has discovered.
+    catalog only shows partitions it has discovered. With ``column=None`` the files have no
+    partition level and hold every column themselves.
     """
     data_cols = StructType([f for f in schema.fields if f.name != column])
     part = [f for f in schema.fields if f.name == column]
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     ddl = _ddl(StructType(data_cols.fields + part))
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{root}'")
-    spark.catalog.recoverPartitions(name)
+    partitioned = f"PARTITIONED BY (`{column}`)" if column else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {partitioned} LOCATION '{root}'")
+    if column:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*schema.fieldNames())
