@@ -4,6 +4,7 @@ they stay inside whole-stage code generation."""
 from strata.functions.calendar import day_name, day_number
 from strata.functions.labels import customer_segment, customer_status
 from strata.functions.parsing import (
+    exact_sum,
     first_token,
     is_decimal_text,
     is_iso_timestamp_text,
@@ -15,7 +16,7 @@ from strata.functions.parsing import (
 from strata.functions.text import full_name, has_email_shape, is_blank, normalize_email, normalize_status, trim_spaces
 
 __all__ = [
-    "customer_segment", "customer_status", "day_name", "day_number", "first_token", "full_name",
+    "customer_segment", "customer_status", "day_name", "day_number", "exact_sum", "first_token", "full_name",
     "has_email_shape", "is_blank", "is_decimal_text", "is_iso_timestamp_text", "money",
     "money_sum", "normalize_email",
     "normalize_status", "order_date_value", "parse_iso_timestamp", "trim_spaces",

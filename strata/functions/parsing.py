@@ -46,17 +46,16 @@ def money(col) -> Column:
     return _c(col).try_cast(MONEY)
 
 
-def money_sum(col) -> Column:
-    """Sum of amounts as a double, exact for all that the decimal type holds.
+def exact_sum(col) -> Column:
+    """Exact sum of amounts as a decimal; NULL if one of them or the sum does not fit the type."""
+    amount, exact = _c(col), money(col)
+    fits = F.count(F.when(exact.isNotNull() & (exact.cast("double") == amount.cast("double")), F.lit(1))) == F.count(amount)
+    return F.when(fits, F.try_sum(exact))
 
-    Larger amounts and longer fractions are summed as doubles beside the others, so that
-    none is left out.
-    """
-    amount = _c(col).cast("double")
-    exact = money(col)
-    beyond = exact.isNull() | (exact.cast("double") != amount)
-    whole, rest = F.sum(F.when(~beyond, exact)).cast("double"), F.sum(F.when(beyond, amount))
-    return F.coalesce(whole + rest, whole, rest)
+
+def money_sum(col) -> Column:
+    """Sum of amounts as a double: of the exact sum if there is one, else added as doubles."""
+    return F.coalesce(exact_sum(col).cast("double"), F.sum(_c(col).cast("double")))
 
 
 def order_date_value(col) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions import customer_segment, customer_status, day_name, day_number, money_sum
+from strata.functions import customer_segment, customer_status, day_name, day_number, exact_sum, money_sum
 from strata.plans.silver import silver_customers_job, silver_orders_full_build_job, stamp
 
 
@@ -18,10 +18,6 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _exact_sum(col: Column) -> Column:
-    return money_sum(col)
-
-
 def customer_order_rollup(orders: DataFrame) -> DataFrame:
     """Per customer id: counts by status, value, mean and first and last order.
 
@@ -32,7 +28,7 @@ def customer_order_rollup(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         _count_if(F.col("status") == "DELIVERED").alias("delivered_orders"),
         _count_if(F.col("status") == "CANCELLED").alias("cancelled_orders"),
-        _exact_sum(F.col("amount")).alias("_value"),
+        money_sum(F.col("amount")).alias("_value"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.max("order_date_only").alias("last_order_date_only"),
@@ -82,15 +78,20 @@ def customer_metrics(
     )
 
 
-def moving_average(value: Column, order: str, rows: int) -> Column:
-    """Mean of ``value`` over this row and up to ``rows - 1`` preceding rows.
+def moving_average(exact: str, value: str, order: str, rows: int) -> Column:
+    """Mean of a sum over this row and up to ``rows - 1`` preceding rows.
+
+    ``exact`` is the sum as a decimal, NULL where it does not fit one, and ``value`` as a
+    double. Decimals are added exactly; doubles serve where one of them is missing.
 
     The frame counts rows, not days, so it reaches across gaps, and early rows use
     shorter frames. It is applied after the daily aggregate, so the single window
     partition holds one row per date.
     """
     frame = Window.orderBy(order).rowsBetween(-(rows - 1), Window.currentRow)
-    return (F.sum(value).over(frame).cast("double") / F.count(value).over(frame))
+    count = F.count(F.lit(1)).over(frame)
+    total = F.when(F.count(exact).over(frame) == count, F.try_sum(exact).over(frame).cast("double"))
+    return F.coalesce(total, F.sum(value).over(frame)) / count
 
 
 def daily_sales(orders: DataFrame, loaded_at=config.LOADED_AT) -> DataFrame:
@@ -100,7 +101,8 @@ def daily_sales(orders: DataFrame, loaded_at=config.LOADED_AT) -> DataFrame:
     daily = orders.groupBy(F.col("order_date_only").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        _exact_sum(amount).alias("_revenue"),
+        exact_sum(amount).alias("_exact"),
+        money_sum(amount).alias("_revenue"),
         F.min(amount).alias("min_order_value"),
         F.max(amount).alias("max_order_value"),
         _count_if(status == "PENDING").alias("pending_orders"),
@@ -127,8 +129,8 @@ def daily_sales(orders: DataFrame, loaded_at=config.LOADED_AT) -> DataFrame:
         "cancelled_orders",
         F.col("_delivered").cast("double").alias("delivered_revenue"),
         F.col("_cancelled").cast("double").alias("cancelled_revenue"),
-        moving_average(F.col("_revenue"), "sales_date", 7).alias("revenue_7day_ma"),
-        moving_average(F.col("_revenue"), "sales_date", 30).alias("revenue_30day_ma"),
+        moving_average("_exact", "_revenue", "sales_date", 7).alias("revenue_7day_ma"),
+        moving_average("_exact", "_revenue", "sales_date", 30).alias("revenue_30day_ma"),
         day_name("sales_date").alias("day_of_week"),
         day_number("sales_date").alias("day_of_week_num"),
         stamp(loaded_at).alias("loaded_at"),
@@ -140,7 +142,7 @@ def segment_summary(metrics: DataFrame) -> DataFrame:
     agg = metrics.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_orders").cast("long").alias("total_orders"),
-        _exact_sum(F.col("lifetime_value")).alias("_value"),
+        money_sum(F.col("lifetime_value")).alias("_value"),
     )
     value = F.col("_value").cast("double")
     return agg.select(
@@ -153,7 +155,7 @@ def status_summary(metrics: DataFrame) -> DataFrame:
     """Per recency status: customers, the revenue they carry and their delivered orders."""
     return metrics.groupBy("customer_status").agg(
         F.count(F.lit(1)).alias("customers"),
-        _exact_sum(F.col("lifetime_value")).cast("double").alias("total_lifetime_value"),
+        money_sum(F.col("lifetime_value")).cast("double").alias("total_lifetime_value"),
         F.sum("delivered_orders").cast("long").alias("delivered_orders"),
     )
 
@@ -168,7 +170,7 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
     agg = daily.groupBy("day_of_week", "day_of_week_num").agg(
         F.count(F.lit(1)).alias("sales_dates"),
         F.sum("total_orders").cast("long").alias("total_orders"),
-        _exact_sum(F.col("total_revenue")).alias("_revenue"),
+        money_sum(F.col("total_revenue")).alias("_revenue"),
     )
     revenue = F.col("_revenue").cast("double")
     return agg.select(

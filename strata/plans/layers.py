@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata import config, schemas
 from strata.operators.layers import LayerTables
-from strata.plans import gold, orders_history, silver
+from strata.plans import arrivals, gold, orders_history, silver
 from strata.session import work_folder
 from strata.sources import landing
 from strata.sources.tables import table_path
@@ -132,3 +132,11 @@ def gold_daily_sales_job(spark: SparkSession, root: str, store_root: str | None
     """Rebuild the stored table of daily sales in full and return it, newest date first."""
     stored = _store(spark, root, store_root).replace("gold.gold_daily_sales", gold.gold_daily_sales_job(spark, root))
     return stored.orderBy(F.desc("sales_date"))
+
+
+def silver_orders_full_refresh_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Replace the stored order table with a full build and list the orders that daily runs
+    had missed."""
+    store = _store(spark, root, store_root)
+    store.replace("silver.silver_orders", by_created_date(silver.silver_orders_full_build_job(spark, root)), "created_date")
+    return arrivals.missed_by_daily_runs(spark.table("landing.orders"), spark.table("landing.customers"))

@@ -73,6 +73,11 @@ SILVER_ORDERS = _struct(
     ("order_id", S), ("customer_id", S), ("order_date", S), ("order_date_only", D), ("amount", DBL),
     ("status", S), ("created_at", TS), ("updated_at", TS), ("loaded_at", TS),
 )
+# Daily totals that a stream keeps; ``batch`` is the micro-batch that last changed them.
+STREAMED_TOTALS = _struct(
+    ("sales_date", D), ("total_orders", L), ("total_revenue", DBL), ("delivered_orders", L), ("cancelled_orders", L),
+    ("batch", L),
+)
 CUSTOMER_HISTORY = _struct(
     *[(f.name, f.dataType) for f in SILVER_CUSTOMERS.fields],
     ("scd_id", S), ("scd_updated_at", TS), ("valid_from", TS), ("valid_to", TS),

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from strata import config, schemas
 from strata.functions import money_sum
-from strata.operators.dedup import latest_per_key
 from strata.plans import history
 from strata.plans.ingest import landing_day_column, type_extract
 from strata.plans.silver import silver_orders
 from strata.sources.csv import text_schema
 from strata.operators.history_store import HistoryStore
-from strata.streaming.table import CommittedTable
+from strata.streaming.table import RunTable
 
 ORDER_CHOICE = ["updated_at", "status", "amount"]
 
@@ -55,7 +54,7 @@ def land_export_files(
     """
     raw = (
         spark.readStream.schema(text_schema(columns)).option("header", True).option("escape", '"')
-        .option("maxFilesPerTrigger", files_per_batch).csv(watch_folder)
+        .option("multiLine", True).option("maxFilesPerTrigger", files_per_batch).csv(watch_folder)
     )
     typed = type_extract(raw.fillna("", subset=[c for c in columns if c not in ("created_at", "updated_at")]))
     rows = typed.drop("_bad_timestamps").select("*", landing_day_column(None))
@@ -89,18 +88,13 @@ def upsert_orders_stream(
     Each micro-batch is cleaned and matched like the full build and merged by order id,
     keeping per order the row with the newest ``updated_at`` (then greatest status and
     amount), so the result does not depend on arrival order or batch size, and a late,
-    older row never replaces a newer one. Each batch commits a whole new version.
+    older row never replaces a newer one. A batch writes in proportion to its own rows.
     """
-    table = CommittedTable(spark, table_root, schemas.SILVER_ORDERS)
+    table = RunTable(spark, table_root, schemas.SILVER_ORDERS, "order_id", ORDER_CHOICE)
     fixed = customers.select("customer_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            return
-        cleaned = silver_orders(batch.select(*schemas.BRONZE_ORDERS.fieldNames()), fixed, loaded_at)
-        current = table.read()
-        merged = cleaned if current is None else current.unionByName(cleaned)
-        table.commit(latest_per_key(merged, ["order_id"], ORDER_CHOICE), batch_id)
+        table.commit(silver_orders(batch.select(*schemas.BRONZE_ORDERS.fieldNames()), fixed, loaded_at), batch_id)
 
     _await(_start(landed_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger))
     return table.read()
@@ -119,12 +113,9 @@ def daily_totals_stream(
 
     A stateful aggregation keyed by order date keeps the totals in the checkpoint, with
     no watermark, so a row arriving days late still updates its own date. Each batch
-    emits only the dates it changed, which are merged into the totals table.
+    emits only the dates it changed, whose newest totals count.
     """
-    schema = "sales_date date, total_orders long, total_revenue double, delivered_orders long, cancelled_orders long"
-    from pyspark.sql.types import _parse_datatype_string
-
-    table = CommittedTable(spark, table_root, _parse_datatype_string(schema))
+    table = RunTable(spark, table_root, schemas.STREAMED_TOTALS, "sales_date", ["batch"])
     cleaned = silver_orders(landed_stream.select(*schemas.BRONZE_ORDERS.fieldNames()), customers.select("customer_id"), loaded_at)
     status = F.col("status")
     totals = cleaned.groupBy(F.col("order_date_only").alias("sales_date")).agg(
@@ -138,15 +129,11 @@ def daily_totals_stream(
     )
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            return
-        current = table.read()
-        merged = updated if current is None else current.join(updated.select("sales_date"), "sales_date", "left_anti").unionByName(updated)
-        table.commit(merged, batch_id)
+        table.commit(updated.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     _await(_start(writer, trigger))
-    return table.read()
+    return table.read().drop("batch")
 
 
 def customer_history_stream(

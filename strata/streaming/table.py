@@ -1,58 +1,87 @@
-"""A table that a stream replaces one micro-batch at a time, atomically.
+"""A table that a stream keeps current, one row per key, written a micro-batch at a time.
 
-Each applied batch writes the table's complete new content to a fresh folder and then
-a commit record (``commits/<batch>.json``) naming it. Readers read the folder of the
-newest record, so they never see a half-applied batch, and a batch that is delivered
-again after a restart is recognized by its id and skipped.
+A batch adds one run of files with its own rows. Runs are merged once the newer ones have
+grown to half the size of the one before, so a row is rewritten about as often as the
+table doubles, and a batch costs in proportion to its own rows. Readers take the best row
+of each key over all runs, of which there are few.
+
+A record (``commits/<batch>.json``) names the runs after each batch. Readers go by the newest
+record, so they never see a part of a batch, and a batch that is delivered again after a
+restart is known by its number and skipped.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strata.operators.sinks import hadoop_fs
+from strata.operators.dedup import latest_per_key
+from strata.operators.sinks import folder_bytes, hadoop_fs
+
 
+class RunTable:
+    """``order`` names the columns whose greatest values choose a key's row."""
 
-class CommittedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, order: list[str]):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.order = key, order
 
-    def _read_text(self, path) -> str:
-        fs, p = hadoop_fs(self.spark, path)
-        stream = fs.open(p)
+    def last_commit(self) -> dict | None:
+        fs, folder = hadoop_fs(self.spark, f"{self.root}/commits")
+        if not fs.exists(folder):
+            return None
+        names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
+        if not names:
+            return None
+        stream = fs.open(hadoop_fs(self.spark, f"{self.root}/commits/{names[-1]}")[1])
         try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
-    def last_commit(self) -> dict | None:
-        fs, p = hadoop_fs(self.spark, f"{self.root}/commits")
-        if not fs.exists(p):
-            return None
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
-        return json.loads(self._read_text(f"{self.root}/commits/{names[-1]}")) if names else None
-
     def last_batch(self) -> int:
         record = self.last_commit()
         return -1 if record is None else int(record["batch"])
 
     def read(self) -> DataFrame | None:
         record = self.last_commit()
-        return None if record is None else self.spark.read.schema(self.schema).parquet(record["data"])
+        return None if record is None else self._best([self._run(run["path"]) for run in record["runs"]])
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as the table's content after ``batch_id``; skip a batch already applied."""
-        if batch_id <= self.last_batch():
-            return
+    def _run(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _best(self, parts: list[DataFrame]) -> DataFrame:
+        return parts[0] if len(parts) == 1 else latest_per_key(reduce(DataFrame.unionByName, parts), [self.key], self.order)
+
+    def _write(self, rows: DataFrame) -> dict:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        fs, p = hadoop_fs(self.spark, f"{self.root}/commits/{batch_id:09d}.json")
-        out = fs.create(p, False)
+        rows.write.mode("errorifexists").parquet(path)
+        return {"path": path, "bytes": folder_bytes(self.spark, path)}
+
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        """Put the rows of a batch in; a batch already applied is skipped."""
+        record = self.last_commit() or {"batch": -1, "runs": []}
+        if batch_id <= record["batch"]:
+            return
+        best = latest_per_key(rows.select(*self.schema.fieldNames()), [self.key], self.order)
+        runs = [*record["runs"], self._write(best)]
+        size, first = runs[-1]["bytes"], len(runs) - 1
+        while first and runs[first - 1]["bytes"] <= 2 * size:
+            first -= 1
+            size += runs[first]["bytes"]
+        if first < len(runs) - 1:
+            runs[first:] = [self._write(self._best([self._run(run["path"]) for run in runs[first:]]))]
+        # Renamed into place when whole, so that readers never meet half a record.
+        fs, draft = hadoop_fs(self.spark, f"{self.root}/commit-{batch_id:09d}.draft")
+        stream = fs.create(draft, True)
         try:
-            out.write(bytearray(json.dumps({"batch": batch_id, "data": path}).encode("utf-8")))
+            stream.write(bytearray(json.dumps({"batch": batch_id, "runs": runs}).encode("utf-8")))
         finally:
-            out.close()
+            stream.close()
+        _, target = hadoop_fs(self.spark, f"{self.root}/commits/{batch_id:09d}.json")
+        if not fs.mkdirs(target.getParent()) or not fs.rename(draft, target):
+            raise RuntimeError(f"batch {batch_id} was already recorded")

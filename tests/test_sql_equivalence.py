@@ -3,8 +3,8 @@
 import duckdb
 import pytest
 
-from strata.plans import bronze, checks, gold, gold_sql, orders_history, orders_history_sql, quality, quality_sql
-from strata.plans import silver, silver_sql
+from strata.plans import arrivals, arrivals_sql, bronze, checks, gold, gold_sql, layers, order_status, order_status_sql
+from strata.plans import orders_history, orders_history_sql, quality, quality_sql, silver, silver_sql
 from strata.testing.compare import diff_rows, rows_of_spark, rows_of_tuples
 
 TABLES = ["landed_customers", "landed_orders", "customer_extract", "order_extract", "user_accounts", "user_orders"]
@@ -38,6 +38,10 @@ CASES = {
     "stale_orders": (orders_history.stale_silver_orders_job, orders_history_sql.STALE_SILVER_ORDERS_SQL),
     "email_conflicts": (quality.customer_email_conflicts_job, quality_sql.CUSTOMER_EMAIL_CONFLICTS_SQL),
     "rejected_per_day": (quality.rejected_orders_per_day_job, quality_sql.REJECTED_ORDERS_PER_DAY_SQL),
+    "order_status_transitions": (order_status.order_status_transitions_job, order_status_sql.ORDER_STATUS_TRANSITIONS_SQL),
+    "missed_by_daily_runs": (layers.silver_orders_full_refresh_job, arrivals_sql.SILVER_ORDERS_FULL_REFRESH_SQL),
+    "orders_catch_up": (arrivals.silver_orders_catch_up_job, arrivals_sql.SILVER_ORDERS_CATCH_UP_SQL),
+    "sales_restatements": (arrivals.daily_sales_restatements_job, arrivals_sql.DAILY_SALES_RESTATEMENTS_SQL),
     "late_order_edits": (quality.late_order_edits_job, quality_sql.LATE_ORDER_EDITS_SQL),
 }
 
