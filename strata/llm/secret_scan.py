@@ -17,7 +17,7 @@ from re import _parser as pattern_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.expressions import bind
+from strata.llm.expressions import bind, set_aside
 
 MAX_ALTERNATIVES = 64
 
@@ -148,7 +148,7 @@ def _labelled(found: Column, rank: int, kind: str) -> Column:
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``docs`` with ``secrets``: an array of ``start, rank, kind, end`` in text order, where
-    ``rank`` is the rule's place in ``rules``."""
+    ``rank`` is the rule's place in ``rules``. It takes the place of a column of that name."""
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
     listed = candidates(docs, indexed).select(F.col("doc_id").alias("_listed"), F.col("kinds").alias("_kinds"))
     joined = docs.join(listed, docs["doc_id"].eqNullSafe(listed["_listed"]), "left")
@@ -162,13 +162,14 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
         else:
             searched = F.when(text.rlike(rule.pattern), searched).otherwise(none)
         found.append(_labelled(searched, rank, rule.kind))
-    return joined.select(*(docs[c] for c in docs.columns), F.array_sort(F.concat(*found)).alias("secrets"))
+    return joined.select(*(docs[f"`{c}`"] for c in docs.columns if c != "secrets"), F.array_sort(F.concat(*found)).alias("secrets"))
 
 
 def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones become
-    one mark."""
-    found = find_secrets(docs, rules)
+    one mark. NULL and empty texts stay, rows may repeat, and no column name can clash."""
+    packed, columns = set_aside(docs, ["doc_id", "text"])
+    found = find_secrets(packed, rules)
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -180,7 +181,7 @@ def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark: str = "
     cleaned = F.aggregate(F.col("secrets"), start, step, lambda seen: F.concat(
         seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
     replaced = F.when(F.size("secrets") > 0, cleaned).otherwise(text)
-    return found.select(*(replaced.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return found.withColumn("text", replaced).select(*columns)
 
 
 def secret_spans_query(spark: SparkSession, root: str) -> DataFrame:

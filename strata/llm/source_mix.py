@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.expressions import word_count
+from strata.llm.expressions import set_aside, word_count
 from strata.llm.staging import staged
 
 # Documents of one source are summed in this many slices of the random order; only the
@@ -51,7 +51,12 @@ def water_fill(sizes: DataFrame, max_epochs: float, total: float | None = None)
 
 def mix(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix
-    takes the document. ``weights`` holds ``source, weight``; other sources weigh nothing."""
+    takes the document. ``weights`` holds ``source, weight``; other sources weigh nothing.
+
+    The new columns take the place of columns with their names. Documents without words are
+    taken as often as their source allows and count nothing; repeated rows are mixed each by
+    itself. An empty table gives an empty mix."""
+    docs, columns = set_aside(docs.drop("size", "source_size", "target", "copies"), ["doc_id", "text", "source"])
     own = Window.partitionBy("_source").orderBy("_slice")
     order = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40))
     sized = docs.withColumns({"size": word_count(F.col("text")).cast("long"), "_order": order})
@@ -79,7 +84,7 @@ def mix(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int
     split = split.withColumn("_more", reached - F.col("size") / 2 <= F.col("rest")).drop("_cut")
     copies = (F.col("whole") + F.col("_more").cast("int")).cast("int")
     both = clear.unionByName(split)
-    return both.select(*(F.col(c) for c in docs.columns), "size", "source_size", "target", copies.alias("copies"))
+    return both.select(*columns, "size", "source_size", "target", copies.alias("copies"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
