@@ -4,6 +4,10 @@ items, blank out credentials, then weigh the sources.
 Each stage takes ``(spark, docs, root)`` and works on everything the one before it kept.
 All but the last return the columns of ``docs``; the last adds how often the mix takes
 each document.
+
+NULL and empty texts fail the quality rules. Of equal documents the one with the smallest
+id stays. Further columns are carried along whatever their names, except ``copies``, which
+the last stage replaces. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, jaccard_join, quality_rules, secret_scan, source_mix
+from strata.llm.expressions import set_aside
 from strata.llm.staging import staged
 
 
@@ -40,8 +45,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``, the times it takes each."""
-    mixed = source_mix.mix(docs, source_mix.cyclic_weights(docs))
-    return mixed.where("copies > 0").select(*docs.columns, "copies")
+    packed, columns = set_aside(docs, ["doc_id", "text", "source"])
+    mixed = source_mix.mix(packed, source_mix.cyclic_weights(packed))
+    own = [column for name, column in zip(docs.columns, columns, strict=True) if name != "copies"]
+    return mixed.where("copies > 0").select(*own, "copies")
 
 
 STAGES = [
