@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from strata import config, schemas
 from strata.operators.layers import LayerTables
-from strata.plans import arrivals, gold, orders_history, silver
+from strata.plans import arrivals, gold, history, orders_history, silver
 from strata.session import work_folder
-from strata.sources import landing
+from strata.sources import landing, tables
 from strata.sources.tables import table_path
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -140,3 +140,30 @@ def silver_orders_full_refresh_job(spark: SparkSession, root: str, store_root: s
     store = _store(spark, root, store_root)
     store.replace("silver.silver_orders", by_created_date(silver.silver_orders_full_build_job(spark, root)), "created_date")
     return arrivals.missed_by_daily_runs(spark.table("landing.orders"), spark.table("landing.customers"))
+
+
+def silver_orders_daily_upsert_job(
+    spark: SparkSession, root: str, store_root: str | None = None, day=config.EXECUTION_DATE
+) -> DataFrame:
+    """Put one day's orders into the stored table of all orders created before it."""
+    store, created = _store(spark, root, store_root), F.col("created_at").cast("date")
+    earlier = silver.silver_orders_full_build_job(spark, root).where(created < F.lit(config.as_date(day)))
+    store.replace("silver.silver_orders", by_created_date(earlier), "created_date")
+    batch = by_created_date(orders_history.day_batch(spark, root, day))
+    return store.upsert("silver.silver_orders", batch, orders_history.KEY, orders_history.BATCH_ORDER, "created_date")
+
+
+def silver_orders_backfill_job(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Apply the daily upsert of every day of the span to a stored table and record the days."""
+    cleaned = silver.silver_orders_full_build_job(spark, root)
+    return orders_history.backfill_resumable(spark, cleaned, state_root or work_folder(spark, "orders-backfill"))
+
+
+def customer_history_daily_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Store the customer history after one day's snapshot and return it."""
+    return _store(spark, root, store_root).replace("snapshots.customer_history", history.customer_history_daily_job(spark, root))
+
+
+def customer_history_replay_job(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Apply every landing day to a stored customer history and record the days."""
+    return history.replay_resumable(spark, tables.landed_customers(spark, root), state_root or work_folder(spark, "history"))

@@ -9,6 +9,7 @@ shows what this design misses: later edits to orders created on earlier days.
 
 from __future__ import annotations
 
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,12 @@ def created_day(col: str = "created_at") -> F.Column:
 def day_batch(spark: SparkSession, root: str, day, loaded_at=config.LOADED_AT) -> DataFrame:
     """Cleaned orders created on ``day``.
 
-    Rows land on or after the day they are created, so only landing days from ``day``
-    on are read; the ``dt`` predicate prunes the rest at the scan.
+    They may have landed on any day. The files' own statistics of ``created_at`` leave out
+    those that cannot hold such rows.
     """
     d = config.as_date(day)
-    landed = tables.landed_orders(spark, root).where((F.col("dt") >= F.lit(d)) & (created_day() == F.lit(d)))
+    start, end = (config.timestamp_ntz_literal(d + timedelta(days=n)) for n in (0, 1))
+    landed = tables.landed_orders(spark, root).where((F.col("created_at") >= start) & (F.col("created_at") < end))
     return silver_orders(bronze_orders(landed), silver_customers_job(spark, root, loaded_at), loaded_at)
 
 

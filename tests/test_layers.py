@@ -8,7 +8,7 @@ import pytest
 from strata import schemas
 from strata.operators.layers import LayerTables
 from strata.operators.sinks import latest_version
-from strata.plans import gold, layers, silver
+from strata.plans import gold, history, layers, orders_history, silver
 from strata.sources import tables
 from strata.testing.compare import diff_rows, rows_of_spark
 
@@ -85,3 +85,14 @@ def test_an_upsert_opens_only_partitions_near_its_keys(spark, scratch):
     spark.catalog.refreshTable("silver.silver_orders")
     found = sorted((r.order_id, r.amount, r.created_at.day) for r in spark.table("silver.silver_orders").collect())
     assert found == [("100", 3.0, 3), ("101", 1.0, 3), ("102", 2.0, 3), ("103", 3.0, 4), ("98", 1.0, 1), ("99", 1.0, 1)]
+
+
+def test_registered_jobs_return_what_they_stored(spark, small_root, scratch):
+    jobs = [(layers.silver_orders_daily_upsert_job, orders_history.silver_orders_daily_upsert_job, "silver.silver_orders"),
+            (layers.customer_history_daily_job, history.customer_history_daily_job, "snapshots.customer_history")]
+    for number, (stored, plain, name) in enumerate(jobs):
+        got = rows_of_spark(stored(spark, small_root, f"{scratch}/{number}"))
+        assert diff_rows(got, rows_of_spark(plain(spark, small_root))) == []
+        assert diff_rows(rows_of_spark(spark.newSession().table(name)), got) == []
+    got = layers.customer_history_replay_job(spark, small_root, f"{scratch}/replay")
+    assert diff_rows(rows_of_spark(got), rows_of_spark(history.customer_history_replay_job(spark, small_root))) == []

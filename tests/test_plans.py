@@ -20,9 +20,9 @@ def test_silver_scan_pushes_filters_and_prunes_columns(spark, small_root):
     assert "quantity" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_daily_batch_reads_only_later_landing_days(spark, small_root):
+def test_daily_batch_skips_files_by_creation_time(spark, small_root):
     plan = plan_of(orders_history.day_batch(spark, small_root, dt.date(2024, 11, 15)))
-    assert "GreaterThanOrEqual(dt,2024-11-15)" in plan
+    assert "GreaterThanOrEqual(created_at,2024-11-15T00:00" in plan and "LessThan(created_at,2024" in plan
 
 
 def test_one_day_scan_prunes_partitions(spark, small_root, scratch):
