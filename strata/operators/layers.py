@@ -44,7 +44,9 @@ class LayerTables:
         folder = self._folder(name)
         current = sinks.latest_version(self.spark, folder)
         version = 1 if current is None else current[0] + 1
-        path = sinks.write_table_version(rows, folder, version, [partition] if partition else None)
+        # Rows of a day go to few tasks, which keeps the number of files low.
+        spread = rows.hint("rebalance", partition) if partition else rows
+        path = sinks.write_table_version(spread, folder, version, [partition] if partition else None)
         columns = StructType([f for f in rows.schema.fields if f.name != partition])
         if self.spark.catalog.tableExists(name) and self.spark.table(name).schema.simpleString() == columns.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
