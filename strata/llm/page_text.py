@@ -4,22 +4,28 @@ Pages are ordered by host and URL path. Each is paired with the neighbour in tha
 whose path shares more with its own; their text lines are aligned by longest common
 subsequence, and shared lines are deleted as the site's frame. Two things hold whatever
 the neighbour says: lines that the markup itself puts outside the main text (menus,
-headers, footers, sidebars, notices, adverts, forms, reader comments) never stay, and
+headers, footers, sidebars, notices, adverts, forms, reader comments) never stay, whether
+the element's tag or its class, id or role says so, and
 lines inside an ``article`` or ``main`` element always do, since copies of an article and
 licence lines are shared too. So the comparison decides for pages without such an element.
+A ``header`` inside them is the article's own and stays, since it often holds the title.
 
 Pages are dealt out in stretches of that order, and each stretch also gets the page before
 it and the page after it, so the result does not depend on the number of partitions. NULL and
 empty pages give an empty text and are nobody's neighbour. Repeated rows are each
-returned.
+returned, an empty table gives an empty result, and columns other than the three read
+change nothing. The memory an alignment takes grows with the lines of two pages, not with
+their product.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +36,12 @@ MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/
 SKIPPED = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title"}
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 MAIN = {"article", "main"}
-BOXES = ASIDE | MAIN | {"div", "section", "ul", "ol", "table", "figure", "details", "body"}
-BLOCKS = BOXES | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "dt", "dd", "dl", "blockquote", "pre", "hr", "figcaption", "address", "caption", "summary"}
+BLOCKS = ASIDE | MAIN | {
+    "div", "section", "ul", "ol", "table", "figure", "details", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr",
+    "dt", "dd", "dl", "blockquote", "pre", "hr", "figcaption", "address", "caption", "summary"}
+# Elements whose end tag may be left out, with the start tags that end them.
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+PHRASES = {"a", "b", "em", "font", "i", "label", "mark", "small", "span", "strong", "u"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -42,9 +52,9 @@ ASIDE_NAMES = {
 SPACE = re.compile(r"\s+")
 
 
-def _is_aside(attributes: str) -> bool:
-    names = (part for found in NAMED.findall(attributes) for part in re.split(r"[^a-z0-9]+", "".join(found).lower()))
-    return any(name in ASIDE_NAMES for name in names)
+def _is_aside(attributes: str, inside_main: bool) -> bool:
+    names = {part for found in NAMED.findall(attributes) for part in re.split(r"[^a-z0-9]+", "".join(found).lower())} & ASIDE_NAMES
+    return bool(names - {"header"} if inside_main else names)
 
 
 def page_lines(html: str) -> list[tuple[str, str]]:
@@ -52,13 +62,20 @@ def page_lines(html: str) -> list[tuple[str, str]]:
     lines: list[tuple[str, str]] = []
     held: list[str] = []
     boxes: list[tuple[str, str]] = []
+    opened: Counter[str] = Counter()
     zone, at = "", 0
+    # An aside within a line: its tag, how often that is open, and how much text came before.
+    phrase: tuple[str, int, int] | None = None
 
-    def close() -> None:
-        text = SPACE.sub(" ", unescape("".join(held))).strip()
+    def close(start: int = 0, of: str | None = None) -> None:
+        text = SPACE.sub(" ", unescape("".join(held[start:]))).strip()
         if text:
-            lines.append((text, zone))
-        held.clear()
+            lines.append((text, of or zone))
+        del held[start:]
+
+    def leave() -> tuple[str, str]:
+        opened[boxes[-1][0]] -= 1
+        return boxes.pop()
 
     while found := MARKUP.search(html, at):
         held.append(html[at:found.start()])
@@ -72,54 +89,117 @@ def page_lines(html: str) -> list[tuple[str, str]]:
                 at = end.end() if end else len(html)
             held.append(" ")
         elif tag in BLOCKS:
+            if phrase:
+                close(phrase[2], "aside")
+                phrase = None
             close()
-            if tag in BOXES and not attributes.endswith("/"):
-                if not ends:
-                    inner = "aside" if zone == "aside" or tag in ASIDE or _is_aside(attributes) and tag != "body" else (
-                        "main" if tag in MAIN else zone)
-                    boxes.append((tag, zone))
-                    zone = inner
-                elif any(tag == name for name, _ in boxes):
-                    while True:
-                        name, zone = boxes.pop()
-                        if name == tag:
-                            break
+            if ends:
+                while opened[tag]:
+                    name, zone = leave()
+                    if name == tag:
+                        break
+                continue
+            while boxes and tag in ENDED_BY.get(boxes[-1][0], ()):
+                _, zone = leave()
+            if tag != "hr" and not attributes.endswith("/"):
+                own_header = tag == "header" and zone == "main"
+                aside = tag in ASIDE and not own_header or bool(attributes) and tag != "body" and _is_aside(attributes, zone == "main")
+                boxes.append((tag, zone))
+                opened[tag] += 1
+                zone = "aside" if zone == "aside" or aside else "main" if tag in MAIN else zone
+        elif tag in PHRASES:
+            if phrase and tag == phrase[0]:
+                phrase = (tag, phrase[1] + (-1 if ends else 1), phrase[2])
+                if not phrase[1]:
+                    close(phrase[2], "aside")
+                    phrase = None
+            elif not phrase and not ends and attributes and zone != "aside" and _is_aside(attributes, zone == "main"):
+                phrase = (tag, 1, len(held))
         elif tag in ("br", "td", "th", "img", "option"):
             held.append(" ")
     held.append(html[at:])
+    if phrase:
+        close(phrase[2], "aside")
     close()
     return lines
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
-    """Places in ``own`` of a longest common subsequence with ``other``."""
-    places: dict[str, int] = {}
+def _alignment_rows(own: list[str], other: list[str]) -> Iterator[int]:
+    """A row of bits for each start of ``own``, the empty one first. Bit j is 0 where line j
+    of ``other`` lengthens the best alignment of that start so far."""
+    places: dict[str, list[int]] = defaultdict(list)
     for at, line in enumerate(other):
-        places[line] = places.get(line, 0) | 1 << at
-    # Bit j of a row is 0 where line j of ``other`` lengthens the best alignment so far.
-    every = (1 << len(other)) - 1
-    rows = [every]
+        places[line].append(at)
+    frequent: dict[str, int] = {}
+
+    def bits(line: str) -> int:
+        if line in frequent:
+            return frequent[line]
+        row = bytearray(len(other) // 8 + 1)
+        for at in places.get(line, ()):
+            row[at >> 3] |= 1 << (at & 7)
+        found = int.from_bytes(row, "little")
+        if len(places.get(line, ())) > 500:
+            frequent[line] = found
+        return found
+
+    row = every = (1 << len(other)) - 1
+    yield row
     for line in own:
-        row = rows[-1]
-        hit = row & places.get(line, 0)
-        rows.append((row + hit | row - hit) & every)
-    found, i, j = set(), len(own), len(other)
-    while i and j:
-        if rows[i] >> (j - 1) & 1:
-            j -= 1
-        elif rows[i - 1] >> (j - 1) & 1:
-            i, j = i - 1, j - 1
-            found.add(i)
-        else:
-            i -= 1
+        hit = row & bits(line)
+        row = (row + hit | row - hit) & every
+        yield row
+
+
+def _aligned_lengths(own: list[str], other: list[str]) -> np.ndarray:
+    """Length of the best alignment of ``own`` with each start of ``other``, the empty one first."""
+    for row in _alignment_rows(own, other):
+        last = row
+    packed = np.frombuffer(last.to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return np.concatenate([[0], np.cumsum(1 - np.unpackbits(packed, bitorder="little")[:len(other)].astype(np.int64))])
+
+
+def shared_lines(own: list[str], other: list[str], table_bits: int = 1 << 23) -> set[int]:
+    """Places in ``own`` of a longest common subsequence with ``other``.
+
+    Pages whose table of bits would exceed ``table_bits`` are cut in two where the best
+    alignments of both halves meet, and each part is aligned by itself.
+    """
+    common = set(own) & set(other)
+    places = [at for at, line in enumerate(own) if line in common]
+    own, other = [own[at] for at in places], [line for line in other if line in common]
+    found, parts = set(), [(0, len(own), 0, len(other))]
+    while parts:
+        i, i_end, j, j_end = parts.pop()
+        while i < i_end and j < j_end and own[i] == other[j]:
+            found.add(places[i])
+            i, j = i + 1, j + 1
+        if i == i_end or j == j_end:
+            continue
+        a, b = own[i:i_end], other[j:j_end]
+        if len(a) > 1 and len(a) * len(b) > table_bits:
+            half = len(a) // 2
+            cut = int(np.argmax(_aligned_lengths(a[:half], b) + _aligned_lengths(a[half:][::-1], b[::-1])[::-1]))
+            parts += [(i, i + half, j, j + cut), (i + half, i_end, j + cut, j_end)]
+            continue
+        rows = list(_alignment_rows(a, b))
+        x, y = len(a), len(b)
+        while x and y:
+            if rows[x] >> (y - 1) & 1:
+                y -= 1
+            elif rows[x - 1] >> (y - 1) & 1:
+                x, y = x - 1, y - 1
+                found.add(places[i + x])
+            else:
+                x -= 1
     return found
 
 
 def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]]) -> str:
-    shared = shared_lines([text for text, _ in lines], [text for text, _ in neighbour]) if neighbour else set()
-    marked = any(zone == "main" for _, zone in lines)
-    return "\n".join(text for at, (text, zone) in enumerate(lines)
-                     if zone == "main" or not marked and zone == "" and at not in shared)
+    if any(zone == "main" for _, zone in lines):
+        return "\n".join(text for text, zone in lines if zone == "main")
+    shared = shared_lines([text for text, _ in lines], [text for text, _ in neighbour])
+    return "\n".join(text for at, (text, zone) in enumerate(lines) if zone == "" and at not in shared)
 
 
 def _nearness(a: tuple[str, str], b: tuple[str, str]) -> int:
@@ -190,7 +270,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     home = F.col("home")
     goes = F.array(home, F.when(F.col("key") == F.get("highs", home), home + 1), F.when(F.col("key") == F.get("lows", home), home - 1))
     dealt = placed.select("page_id", "url", "key", "html", "home", F.explode(F.array_compact(goes)).alias("stretch"))
-    ordered = dealt.repartitionByRange("stretch").sortWithinPartitions("stretch", "key")
+    # Each stretch is a task of its own, so that tasks are as even as the stretches.
+    ordered = dealt.repartitionById(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("stretch")).sortWithinPartitions(
+        "stretch", "key")
     return ordered.select("page_id", "url", "key.host", "key.path", "html", "stretch", (home == F.col("stretch")).alias("own")).mapInArrow(
         _compared, "page_id long, url string, text string")
 
