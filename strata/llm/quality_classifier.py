@@ -5,13 +5,19 @@ texts as good, weighted by the share of good texts, plus the loss of unlabelled
 bad, less what the good texts among them add to it. That difference is an estimate of a
 loss and cannot be negative, so steps that push it below zero are turned back.
 
+Nobody has to know the share of good texts, or to name a bad one. A first model learns from
+one half of the sample with an even share. In the other half, the best-scored texts are
+nearly all good, so the share of unlabelled texts that score as high, over the share of
+trusted texts that do, estimates it. The halves then change places, so that all texts count.
+
 The features are shares of pairs of neighbouring byte kinds, repetition and word lengths
 of the whole text. The fit uses at most ``sample_rows`` trusted and as many unlabelled
 texts, chosen by a hash of their id; everything else is scored by the fitted weights,
 which are of fixed size.
 
 NULL and empty texts have the features of an empty text and get a score like any other.
-Without any trusted example every score is 0.5.
+Without any trusted example every score is 0.5. Repeated rows are each scored, an empty table
+gives an empty result, and columns other than the id and the text change nothing.
 """
 
 from __future__ import annotations
@@ -94,6 +100,35 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return centre, scale, weights
 
 
+def good_share(trusted: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """Share of good texts among the unlabelled ones, from scores of both.
+
+    For every threshold, the part of the unlabelled texts above it over the part of the
+    trusted ones above it is the share or more. The least ratio counts, with an allowance for
+    chance where few texts are above (``doubt`` is the risk that the allowance is too small).
+    Since bad texts among the best can only raise it, its lower end is taken, one standard
+    error down.
+    """
+    levels = np.unique(trusted)
+    p, u = (1 - np.searchsorted(np.sort(x), levels) / len(x) for x in (trusted, unlabelled))
+    chance = sum(np.sqrt(np.log(4 / doubt) / (2 * len(x))) for x in (trusted, unlabelled))
+    best = np.argmin((u + chance) / p)
+    share = min(u[best] / p[best], 1)
+    return float(np.clip(share - np.sqrt(share * (1 - share) / len(unlabelled)), 0.01, 0.99))
+
+
+def fit_unknown_share(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`fit`, with the share of good texts estimated first."""
+    if min(len(trusted), len(unlabelled)) < 2:
+        return fit(trusted, unlabelled, 0.5)
+    scores: tuple[list, list] = ([], [])
+    for half in (0, 1):
+        centre, scale, weights = fit(trusted[half::2], unlabelled[half::2], 0.5)
+        for found, x in zip(scores, (trusted, unlabelled), strict=True):
+            found.append(((x[1 - half::2] - centre) / scale).clip(-8, 8) @ weights[:-1] + weights[-1])
+    return fit(trusted, unlabelled, good_share(*map(np.concatenate, scores)))
+
+
 def _share(df: DataFrame, rows: int) -> Column:
     """True for about ``rows`` rows of ``df``, chosen by their id."""
     part = min(1.0, rows / max(1, df.count()))
@@ -103,15 +138,9 @@ def _share(df: DataFrame, rows: int) -> Column:
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
     """``doc_id, score`` for every text of ``docs``; ``labels`` holds ``doc_id, quality``.
 
-    The share of good texts is estimated from the labels. Labels serve for that share and
-    to pick trusted texts, never as a feature.
+    Only texts labelled good (1) are used, as trusted ones; a label is never a feature.
     """
-    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
-    good, total = known.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
-    if not good:
-        return docs.select("doc_id", F.lit(0.5).alias("score"))
-    prior = min(max(good / total, 0.01), 0.99)
-    positive = known.where("quality = 1").select("doc_id")
+    positive = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
     # At most about sample_rows ids, so their size is bounded.
     trusted = F.broadcast(positive.where(_share(positive, sample_rows)).distinct().withColumn("trusted", F.lit(True)))
     picked = docs.select("doc_id", "text").join(trusted, "doc_id", "left").withColumn("free", _share(docs, sample_rows))
@@ -122,7 +151,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000)
     is_trusted, is_free = (np.asarray(rows[c])[order] for c in ("trusted", "free"))
     if not is_trusted.any() or not is_free.any():
         return docs.select("doc_id", F.lit(0.5).alias("score"))
-    centre, scale, weights = fit(features[is_trusted], features[is_free], prior)
+    centre, scale, weights = fit_unknown_share(features[is_trusted], features[is_free])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

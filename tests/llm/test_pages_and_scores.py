@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from strata.llm import page_text, quality_classifier, url_filter, warc
@@ -92,6 +93,27 @@ def test_scores_hold_on_unseen_labels(spark, data_root):
     assert {r.score for r in quality_classifier.quality_scores(docs.limit(3), labels.limit(0)).collect()} == {0.5}
 
 
+def test_bad_examples_are_not_needed(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    with_bad, without = (
+        sorted(tuple(r) for r in quality_classifier.quality_scores(docs, some).collect()) for some in (labels, labels.where("quality = 1")))
+    assert with_bad == without
+
+
+def test_share_of_good_texts_is_estimated():
+    rng = np.random.default_rng(4)
+    for share in (0.1, 0.3, 0.5, 0.8):
+        good, bad = (lambda n: rng.normal(1, 1, (n, 6))), (lambda n: rng.normal(-1, 1, (n, 6)))
+        trusted, free = good(3000), np.concatenate([good(int(4000 * share)), bad(int(4000 * (1 - share)))])
+        rng.shuffle(free)
+        assert abs(quality_classifier.good_share(trusted.sum(1), free.sum(1)) - share) < 0.06
+        centre, scale, weights = quality_classifier.fit_unknown_share(trusted, free)
+        right = [np.mean(((x - centre) / scale @ weights[:-1] + weights[-1] > 0) == is_good) for x, is_good in ((good(2000), True), (bad(2000), False))]
+        assert share * right[0] + (1 - share) * right[1] > 0.97
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small_root):
     import corpus_pipeline
 
