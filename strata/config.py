@@ -28,6 +28,9 @@ RELOADED_DAY = _dt.date(2024, 12, 12)
 # Moment used to view the customer history as of a point in time.
 HISTORY_MOMENT = _dt.datetime(2024, 11, 1, 0, 0, 0)
 
+# Last day whose landed rows a forecast may use.
+FORECAST_DAY = _dt.date(2024, 11, 30)
+
 
 def as_date(value) -> _dt.date:
     """Accept a ``date``, ``datetime`` or ``YYYY-MM-DD`` text and return a ``date``."""
