@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import config
@@ -45,6 +46,15 @@ def customer_habits(orders: DataFrame, customers: DataFrame, day: _dt.date, days
         age("last").alias("idle_days"), age("first").alias("known_days"))
 
 
+def logistic_chance(weights: list[float], intercept: float) -> Column:
+    """The chance that a fitted logistic model gives, from its weights of ``FEATURES``.
+
+    A plain expression: tasks get these numbers, not the model with its training summary.
+    """
+    margin = reduce(add, (F.lit(float(w)) * F.col(c) for w, c in zip(weights, FEATURES, strict=True)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-(margin + F.lit(float(intercept)))))
+
+
 def order_chances(landed_orders: DataFrame, landed_customers: DataFrame, day: _dt.date, days: int = 30) -> DataFrame:
     """``customer_id, order_chance``: the chance of an order in the ``days`` after ``day``.
 
@@ -63,7 +73,7 @@ def order_chances(landed_orders: DataFrame, landed_customers: DataFrame, day: _d
         return now.select("customer_id", F.lit(0.5).alias("order_chance"))
     gathered = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(labelCol="ordered", regParam=1e-4, maxIter=50).fit(gathered.transform(lessons))
-    return model.transform(gathered.transform(now)).select("customer_id", vector_to_array("probability")[1].alias("order_chance"))
+    return now.select("customer_id", logistic_chance(list(model.coefficients), model.intercept).alias("order_chance"))
 
 
 def customer_order_forecast_job(spark: SparkSession, root: str, day=config.FORECAST_DAY) -> DataFrame:

@@ -43,3 +43,15 @@ def test_later_rows_change_nothing_and_few_rows_suffice(spark, small_root):
     first = dt.date(2024, 9, 10)
     assert {r.order_chance for r in forecast.order_chances(orders, customers, first).collect()} == {0.5}
     assert forecast.order_chances(orders, customers.limit(0), DAY).collect() == []
+
+
+def test_tasks_get_numbers_instead_of_the_model(spark, small_root):
+    found = forecast.customer_order_forecast_job(spark, small_root)
+    assert "UDF" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_chance_of_a_model_that_saw_one_outcome(spark):
+    row = spark.range(1).select(*[F.lit(float(i)).alias(c) for i, c in enumerate(forecast.FEATURES)])
+    chances = [forecast.logistic_chance([0.0] * 4, b) for b in (float("-inf"), 0.0, float("inf"))]
+    assert list(row.select(*chances).first()) == [0.0, 0.5, 1.0]
+    assert abs(row.select(forecast.logistic_chance([1.0, 2.0, -1.0, 0.5], -0.5)).first()[0] - 1 / (1 + np.exp(-1.0))) < 1e-12
