@@ -12,7 +12,8 @@ few members, which bounds how many parts of one set can differ from the other's:
 The boundary between both is the size up to which listing subsets writes fewer rows than
 listing parts. Every pair that meets in a list is then checked exactly. To keep a list of
 n alike documents from giving n * n pairs, its members are first checked against one of
-them, and only members still in different components against each other.
+them, and only members still in different components against each other. Near copies share
+many parts, so many lists hold the same documents; one of these is kept.
 
 NULL, empty and blank texts have an empty set, which is linked with nothing. Equal sets
 are one node. Document ids must be unique and not NULL. Columns beside ``doc_id`` and
@@ -241,6 +242,14 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["key", "node", "head"])
 
 
+def _distinct_lists(lists: DataFrame) -> DataFrame:
+    """Of lists that hold the same nodes, and so give the same pairs, the one with the least key."""
+    contents = lists.groupBy("key").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    kept = contents.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    return lists.join(kept, "key", "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are linked."""
     left = sets.select(F.col("node").alias("a"), F.col("members").alias("_a"))
@@ -298,6 +307,7 @@ def alike_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     entries = list_entries(docs, size, percent)
     lists = staged(entries.repartition("key").sortWithinPartitions("key", "node").mapInArrow(
         _listed, "key long, node long, head long"), "shared-lists")
+    lists = staged(_distinct_lists(lists), "distinct-lists")
     sets = staged(_compared_sets(docs, light, lists.select("node").distinct(), size), "compared-sets")
     heads = lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     links = staged(_verified(heads, sets, percent), "links")

@@ -126,3 +126,11 @@ def test_common_passages_are_never_gathered_in_python(spark, monkeypatch):
     found = {r.doc_id: r for r in repeated_bytes.without_repeats(docs).collect()}
     assert all("text" in columns for columns in read)  # one text at a time, not all holders of a passage
     assert all((found[i].n_removed >= 230) == (i % 3 == 2) and (i % 3 == 2 or not found[i].n_removed) for i in range(300))
+
+
+def test_one_of_the_lists_with_equal_content_is_kept(spark):
+    # Lists 1, 2 and 4 hold the same nodes; 3 holds one more, 5 one less.
+    held = {1: [10, 20, 30], 2: [10, 20, 30], 3: [10, 20, 30, 40], 4: [10, 20, 30], 5: [10, 20]}
+    lists = spark.createDataFrame([(key, node, 10) for key, nodes in held.items() for node in nodes], "key long, node long, head long")
+    found = sorted(tuple(r) for r in jaccard_join._distinct_lists(lists).collect())
+    assert found == [(key, node, 10) for key in (1, 3, 5) for node in held[key]]
