@@ -43,9 +43,11 @@ LEAST_MEMBERS = 2
 # A set with too few full parts is dealt anew, each time by the next of these rules: whether
 # common members count, and how many members a full part has.
 DEALS = ((False, 2), (False, 2), (False, 1), (False, 1), (True, 2), (True, 1), (True, 1))
-# A member is common if this share of about so many sampled documents has it. That sample
-# decides which lists are written, never which links are found.
-COMMON_SHARE, COMMON_SAMPLE = 0.001, 5000
+# A member is common if this share of all documents has it. That decides which lists are
+# written, never which links are found.
+COMMON_SHARE = 0.001
+# A task counts the members of its documents in blocks of about so many.
+COUNTED_MEMBERS = 1 << 21
 SKETCH_LONGS = 16
 BITS = [f"bits_{i}" for i in range(SKETCH_LONGS)]
 # How often each list's members are compared with one drawn for it before all pairs are.
@@ -178,20 +180,35 @@ def named_sets(docs: DataFrame, size: int, members: bool = False) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, schema)
 
 
+def _frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """The members that half of ``COMMON_SHARE`` of these sets have, with their counts."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    often = 2 * counts >= COMMON_SHARE * len(sets)
+    return pa.RecordBatch.from_arrays([_signed(values[often]), pa.array(counts[often])], ["member", "n"])
+
+
 def common_members(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of the n-grams that occur in many documents. Their number is bounded by the
-    length of a text over ``COMMON_SHARE``, whatever the size of the corpus."""
+    """Hashes of the n-grams that occur in many documents, counted over all of them.
+
+    Blocks of documents in which an n-gram is rare leave it out. Together they hide less than
+    half of ``COMMON_SHARE``, so everything that common is found, and nothing half as rare.
+    The number found is bounded by the length of a text over that share, whatever the size of
+    the corpus.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
         for _, found in _sets(batches, size):
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(values), pa.array(counts)], ["member", "n"])
-
-    total = docs.count()
-    share = min(1.0, COMMON_SAMPLE / max(total, 1))
-    sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    least = max(3, int(COMMON_SHARE * min(total, COMMON_SAMPLE)))
-    counts = sample.mapInArrow(rows, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
+            block += found
+            held += sum(map(len, found))
+            if held >= COUNTED_MEMBERS:
+                yield _frequent(block)
+                block, held = [], 0
+        if block:
+            yield _frequent(block)
+
+    least = max(3.0, COMMON_SHARE / 2 * docs.count())
+    counts = docs.select("doc_id", "text").mapInArrow(rows, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
     found = counts.where(F.col("n") >= least).select("member").toArrow()["member"].to_numpy()
     return np.append(np.sort(found.view(np.uint64)), np.uint64(0))[:max(1, len(found))]
 

@@ -134,3 +134,17 @@ def test_one_of_the_lists_with_equal_content_is_kept(spark):
     lists = spark.createDataFrame([(key, node, 10) for key, nodes in held.items() for node in nodes], "key long, node long, head long")
     found = sorted(tuple(r) for r in jaccard_join._distinct_lists(lists).collect())
     assert found == [(key, node, 10) for key in (1, 3, 5) for node in held[key]]
+
+
+def test_common_phrases_are_counted_in_all_documents(spark):
+    # Made-up texts: phrase i stands in 12 of 12,000 documents, phrase 100 + i in only 5.
+    texts = [f"own{i} words{i}" for i in range(12_000)]
+    for i in range(40):
+        for k in range(12):
+            texts[(i * 12 + k) * 7] += f" phrase{i} again"
+        for k in range(5):
+            texts[(i * 5 + k) * 7 + 1] += f" phrase{100 + i} again"
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    phrases = spark.createDataFrame([(i, f"phrase{i} again") for i in [*range(40), *range(100, 140)]], DOCS)
+    hashes = {r.doc_id: r.members[0] for r in jaccard_join.named_sets(phrases, 2, members=True).collect()}
+    assert set(jaccard_join.common_members(docs, 2).view("int64")) == {hashes[i] for i in range(40)}
