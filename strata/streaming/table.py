@@ -1,7 +1,7 @@
 """A table that a stream keeps current, one row per key, written a micro-batch at a time.
 
-A batch adds one run of files with its own rows. Runs are merged once the newer ones have
-grown to half the size of the one before, so a row is rewritten about as often as the
+A batch adds one run of files with its own rows. Runs are merged once a few have gathered,
+together with older ones up to twice their size, so a row is rewritten less often than the
 table doubles, and a batch costs in proportion to its own rows. Readers take the best row
 of each key over all runs, of which there are few.
 
@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 from strata.operators.dedup import latest_per_key
 from strata.operators.sinks import folder_bytes, hadoop_fs
 
+# So many runs gather before they are merged.
+GATHERED_RUNS = 4
+
 
 class RunTable:
     """``order`` names the columns whose greatest values choose a key's row."""
@@ -73,7 +76,7 @@ class RunTable:
         while first and runs[first - 1]["bytes"] <= 2 * size:
             first -= 1
             size += runs[first]["bytes"]
-        if first < len(runs) - 1:
+        if len(runs) - first >= GATHERED_RUNS:
             runs[first:] = [self._write(self._best([self._run(run["path"]) for run in runs[first:]]))]
         # Renamed into place when whole, so that readers never meet half a record.
         fs, draft = hadoop_fs(self.spark, f"{self.root}/commit-{batch_id:09d}.draft")

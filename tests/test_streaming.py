@@ -10,6 +10,7 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.sinks import rename_path
 from strata.plans import silver
 from strata.streaming import jobs
+from strata.streaming.table import RunTable
 from strata.testing.compare import diff_rows, rows_of_spark
 
 T = dt.datetime(2024, 12, 1, 9)
@@ -73,3 +74,14 @@ def test_daily_totals_stream_counts_late_rows(spark, scratch):
     assert len(got) == 1 and got[0].total_orders == 30
     assert got[0].total_revenue == sum(i % 5 + 1 for i in range(30))
     assert F is not None
+
+
+def test_batches_are_rewritten_rarely(spark, scratch):
+    table = RunTable(spark, scratch, schemas.STREAMED_TOTALS, "sales_date", ["batch"])
+    written = []
+    write = table._write
+    table._write = lambda rows: written.append(rows.count()) or write(rows)
+    for batch in range(8):
+        table.commit(spark.createDataFrame([(T.date() + dt.timedelta(days=batch), batch, 1.0, 0, 0, batch)], schemas.STREAMED_TOTALS), batch)
+    assert sum(written) <= 8 + 16
+    assert sorted(r.total_orders for r in table.read().collect()) == list(range(8))
