@@ -136,6 +136,11 @@ def test_one_of_the_lists_with_equal_content_is_kept(spark):
     assert found == [(key, node, 10) for key in (1, 3, 5) for node in held[key]]
 
 
+def test_no_links_give_no_components(spark):
+    assert components.components(spark.createDataFrame([(4, 4)], "a long, b long")).collect() == []
+    assert components.components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 def test_common_phrases_are_counted_in_all_documents(spark):
     # Made-up texts: phrase i stands in 12 of 12,000 documents, phrase 100 + i in only 5.
     texts = [f"own{i} words{i}" for i in range(12_000)]
