@@ -30,7 +30,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -52,6 +52,9 @@ SKETCH_LONGS = 16
 BITS = [f"bits_{i}" for i in range(SKETCH_LONGS)]
 # How often each list's members are compared with one drawn for it before all pairs are.
 HEAD_ROUNDS = 2
+# So many of a set's other lists are known in each of its lists, to compare a pair that shares
+# many lists in few of them.
+EARLIER_LISTS = 4
 # Sizes of one family of lists lie within this factor of each other.
 FAMILY_RATIO = 1.5
 
@@ -267,6 +270,12 @@ def _distinct_lists(lists: DataFrame) -> DataFrame:
     return lists.join(kept, "key", "left_semi")
 
 
+def _with_earlier(lists: DataFrame) -> DataFrame:
+    """``lists`` with the keys just before each one among the lists of its node."""
+    before = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_LISTS, -1)
+    return lists.withColumn("earlier", F.collect_list("key").over(before))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are linked."""
     left = sets.select(F.col("node").alias("a"), F.col("members").alias("_a"))
@@ -283,12 +292,11 @@ def _compared_sets(docs: DataFrame, light: DataFrame, nodes: DataFrame, size: in
     return named_sets(rows, size, members=True).select("node", "n_shingles", "members", "bits")
 
 
-def _parted(lists: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+def _parted(lists: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of lists that still hold several components, with component and sketch."""
-    joined = components(links)
     sizes = sets.select(F.col("node").alias("_sized"), "n_shingles", *(F.col("bits")[i].alias(b) for i, b in enumerate(BITS)))
     placed = lists.join(joined, lists["node"] == joined["id"], "left").join(sizes, lists["node"] == sizes["_sized"])
-    placed = placed.select("key", "node", "n_shingles", *BITS, F.coalesce("component", "node").alias("component"))
+    placed = placed.select("key", "node", "earlier", "n_shingles", *BITS, F.coalesce("component", "node").alias("component"))
     parted = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return staged(placed.join(parted.where("low <> high").select("key"), "key"), "parted-lists")
 
@@ -311,10 +319,17 @@ def _with_random_heads(parted: DataFrame, percent: int, seed: int) -> DataFrame:
 
 
 def _across(parted: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a list but no component."""
+    """All pairs that share a list but no component, some of them repeated. A pair is left to an
+    earlier list that it is known to share; the first list it shares always gives it."""
     a, b = parted.alias("a"), parted.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _near(percent))
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _near(percent)
+                   & ~F.arrays_overlap("a.earlier", "b.earlier"))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
+def _edges(joined: DataFrame) -> DataFrame:
+    """Links that give the components of ``joined``."""
+    return joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
 
 
 def alike_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -324,14 +339,18 @@ def alike_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     entries = list_entries(docs, size, percent)
     lists = staged(entries.repartition("key").sortWithinPartitions("key", "node").mapInArrow(
         _listed, "key long, node long, head long"), "shared-lists")
-    lists = staged(_distinct_lists(lists), "distinct-lists")
+    lists = staged(_with_earlier(_distinct_lists(lists)), "distinct-lists")
     sets = staged(_compared_sets(docs, light, lists.select("node").distinct(), size), "compared-sets")
     heads = lists.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = staged(_verified(heads, sets, percent), "links")
+    joined = components(_verified(heads, sets, percent))
+    parted = _parted(lists, joined, sets)
     for seed in range(HEAD_ROUNDS):
-        more = _verified(_with_random_heads(_parted(lists, links, sets), percent, seed), sets, percent)
-        links = staged(links.union(more), "links")
-    joined = components(links.union(_verified(_across(_parted(lists, links, sets), percent), sets, percent)))
+        more = staged(_verified(_with_random_heads(parted, percent, seed), sets, percent), "links")
+        if more.isEmpty():
+            break
+        joined = components(_edges(joined).union(more))
+        parted = _parted(lists, joined, sets)
+    joined = components(_edges(joined).union(_verified(_across(parted, percent).distinct(), sets, percent)))
     placed = light.join(joined, light["node"] == joined["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("_component"))
     least = placed.where("n_shingles > 0").groupBy("_component").agg(F.min("doc_id").alias("_least"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from strata.llm import components, decontamination, jaccard_join, repeated_bytes
 
@@ -136,6 +137,18 @@ def test_one_of_the_lists_with_equal_content_is_kept(spark):
     assert found == [(key, node, 10) for key in (1, 3, 5) for node in held[key]]
 
 
+def test_pairs_that_share_many_lists_meet_in_few(spark):
+    # Made-up lists: 12 nodes, each in about half of 200 lists.
+    pick = random.Random(9)
+    held = [(key, node) for key in range(200) for node in range(12) if pick.random() < 0.5] + [(500, 50), (500, 51)]
+    lists = jaccard_join._with_earlier(spark.createDataFrame(held, "key long, node long"))
+    bits = [F.lit(0).cast("long").alias(name) for name in jaccard_join.BITS]
+    parted = lists.select("*", F.lit(100).alias("n_shingles"), F.col("node").alias("component"), *bits)
+    met = [tuple(r) for r in jaccard_join._across(parted, 80).collect()]
+    assert set(met) == {(a, b) for b in range(12) for a in range(b)} | {(50, 51)}
+    assert len(met) < 67 * 50 / 2  # each of the 66 pairs shares about 50 lists
+
+
 def test_no_links_give_no_components(spark):
     assert components.components(spark.createDataFrame([(4, 4)], "a long, b long")).collect() == []
     assert components.components(spark.createDataFrame([], "a long, b long")).collect() == []
