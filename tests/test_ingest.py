@@ -1,6 +1,7 @@
 """Daily ingestion: CSV round trips, selection, typing, dispositions, JDBC and registration."""
 
 import datetime as dt
+import pathlib
 import uuid
 
 import pytest
@@ -165,3 +166,26 @@ def test_run_ingestion_from_a_database(spark, scratch):
     assert [r.order_id for r in landing.scan(spark, target, schemas.LANDED_ORDERS).collect()] == ["1"]
     landed(f"{scratch}/flat", partitioned=False, fmt="json")
     assert [r.order_id for r in spark.read.json(f"{scratch}/flat").collect()] == ["1", "1"]
+
+
+def test_csv_files_without_line_breaks_are_read_in_splits(spark, scratch):
+    # Made-up export files: only some have quoted line breaks, stray quotes or odd line ends.
+    many = "".join(f'{i},"a ""b"", {i}",\n' for i in range(3000))
+    files = {
+        "plain": many, "breaks": 'x,"one\ntwo, ""three""\n",1\n' * 3, "returns": "1,2,3\r\n4,,6\r\n", "mixed": "1,2,3\r\n4,5,6\n",
+        "stray": '1,5" pipe,"left\nopen"\n', "inside": '1,"a\rb",2\n', "blank": "1,2,3\n\n   \n4,5,6", "empty": "",
+    }
+    for name, text in files.items():
+        end = "\r\n" if name in ("returns", "mixed") else "\n"
+        folder = pathlib.Path(scratch.removeprefix("file:")) / name
+        folder.mkdir(parents=True)
+        (folder / f"{name} 1.csv").write_bytes(f"a,b,c{end}{text}".encode())
+    whole = spark.read.schema("a string, b string, c string").option("header", True).option("escape", '"').option("multiLine", True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for path in [f"{scratch}/{name}" for name in files] + [f"{scratch}/*"]:
+            got = csv.read_csv_text(spark, path, ["a", "b", "c"])
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.csv(path).fillna("").collect())), path
+        assert csv.read_csv_text(spark, f"{scratch}/plain", ["a", "b", "c"]).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
