@@ -147,9 +147,9 @@ def customer_history_stream(
     """Maintain the customer change history from landed customers read as a stream.
 
     Each micro-batch (one landing day when files arrive a day at a time) is cleaned and
-    applied to the stored open versions with the snapshot step of the replay, ordered by
-    landing day. Closed versions are appended, never rewritten, and a batch delivered
-    again after a restart is recognized by its id and skipped.
+    applied to the stored open versions of its customers with the snapshot step of the
+    replay, ordered by landing day. A batch writes in proportion to its own rows, and one
+    delivered again after a restart is recognized by its id and skipped.
     """
     store = HistoryStore(spark, table_root, schemas.CUSTOMER_HISTORY)
 
@@ -157,7 +157,7 @@ def customer_history_stream(
         if batch_id <= store.last_batch():
             return
         cleaned = history.cleaned_with_landing_day(batch.select(*schemas.LANDED_CUSTOMERS.fieldNames()), loaded_at)
-        store.commit_step(history.apply_days(store.open_versions(), history.dated_batches(cleaned, "dt")), [], batch_id)
+        store.apply(history.dated_batches(cleaned, "dt"), history.apply_days, [], batch_id)
 
     _await(_start(landed_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger))
     return store.read()

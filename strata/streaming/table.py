@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strata.operators.dedup import latest_per_key
+from strata.operators.runs import first_to_merge
 from strata.operators.sinks import folder_bytes, hadoop_fs
 
 # So many runs gather before they are merged.
@@ -72,11 +73,8 @@ class RunTable:
             return
         best = latest_per_key(rows.select(*self.schema.fieldNames()), [self.key], self.order)
         runs = [*record["runs"], self._write(best)]
-        size, first = runs[-1]["bytes"], len(runs) - 1
-        while first and runs[first - 1]["bytes"] <= 2 * size:
-            first -= 1
-            size += runs[first]["bytes"]
-        if len(runs) - first >= GATHERED_RUNS:
+        first = first_to_merge(runs, GATHERED_RUNS)
+        if first is not None:
             runs[first:] = [self._write(self._best([self._run(run["path"]) for run in runs[first:]]))]
         # Renamed into place when whole, so that readers never meet half a record.
         fs, draft = hadoop_fs(self.spark, f"{self.root}/commit-{batch_id:09d}.draft")
