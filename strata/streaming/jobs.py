@@ -116,7 +116,9 @@ def daily_totals_stream(
     emits only the dates it changed, whose newest totals count.
     """
     table = RunTable(spark, table_root, schemas.STREAMED_TOTALS, "sales_date", ["batch"])
-    cleaned = silver_orders(landed_stream.select(*schemas.BRONZE_ORDERS.fieldNames()), customers.select("customer_id"), loaded_at)
+    # Every micro-batch joins all customers anew; a broadcast would send them through the driver each time.
+    known = customers.select("customer_id").hint("merge")
+    cleaned = silver_orders(landed_stream.select(*schemas.BRONZE_ORDERS.fieldNames()), known, loaded_at)
     status = F.col("status")
     totals = cleaned.groupBy(F.col("order_date_only").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),

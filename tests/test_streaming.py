@@ -85,3 +85,15 @@ def test_batches_are_rewritten_rarely(spark, scratch):
         table.commit(spark.createDataFrame([(T.date() + dt.timedelta(days=batch), batch, 1.0, 0, 0, batch)], schemas.STREAMED_TOTALS), batch)
     assert sum(written) <= 8 + 16
     assert sorted(r.total_orders for r in table.read().collect()) == list(range(8))
+
+
+def test_daily_totals_stream_keeps_customers_off_the_driver(spark, scratch, monkeypatch, capsys):
+    _landed_orders(spark).coalesce(1).write.partitionBy("dt").parquet(f"{scratch}/source")
+    customers = spark.createDataFrame([("c1", "a@x.y", "A", "B", "A B", T, T, T)], schemas.SILVER_CUSTOMERS)
+    queries, wait = [], jobs._await
+    monkeypatch.setattr(jobs, "_await", lambda query: queries.append(query) or wait(query))
+    stream = spark.readStream.schema(schemas.LANDED_ORDERS).parquet(f"{scratch}/source")
+    jobs.daily_totals_stream(spark, stream, customers, f"{scratch}/totals", f"{scratch}/ckpt")
+    queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
