@@ -43,7 +43,9 @@ def order_changes(arrived: DataFrame, current: DataFrame | None = None) -> DataF
     before the first of the days. ``is_new`` tells new orders from changed ones.
     """
     columns = schemas.SILVER_ORDERS.fieldNames()
-    by_day = latest_per_key(arrived.select(*columns, "dt"), ["order_id", "dt"], NEWEST)
+    # Hardly any order arrives twice in a day, so combining rows before they are shuffled saves
+    # nothing, and it would sort all rows that a task reads at once.
+    by_day = latest_per_key(arrived.select(*columns, "dt").repartition("order_id", "dt"), ["order_id", "dt"], NEWEST)
     if current is not None:
         known = current.join(by_day.select("order_id").distinct(), "order_id", "left_semi")
         by_day = by_day.unionByName(known.select(*columns, F.lit(None).cast("date").alias("dt")))

@@ -44,6 +44,14 @@ def landed(*rows):
     return [(key, "c", "2024-12-01", "1", amount, None, T, T, dt.date(2024, 12, day)) for key, amount, day in rows]
 
 
+def test_tasks_do_not_sort_all_they_read(spark, small_root):
+    orders = arrivals.arriving_orders(tables.landed_orders(spark, small_root), tables.landed_customers(spark, small_root))
+    changes = arrivals.order_changes(orders.withColumn("dt", F.greatest("landed", "customer_landed")))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.split("Exchange hashpartitioning(order_id", 2)
+    assert len(shuffled) == 3 and "max(struct" in shuffled[1] and "max(struct" not in shuffled[2]
+
+
 def files(folder):
     return {day: sorted(os.listdir(f"{folder}/{day}")) for day in os.listdir(folder) if day.startswith("dt=")}
 
