@@ -90,3 +90,21 @@ def test_partition_without_a_date_keeps_its_other_rows(spark, scratch):
         upsert_partitions(spark, f"{scratch}/table", schema, spark.createDataFrame(rows, schema), "id", ["n"], "day", f"{scratch}/{number}")
     found = landing.scan(spark, f"{scratch}/table", schema).collect()
     assert sorted(map(tuple, found)) == [("a", 2, None), ("b", 2, None), ("c", 1, None)]
+
+
+def test_a_partition_gets_one_file_from_many_tasks(spark, scratch):
+    schema = StructType([StructField("id", StringType()), StructField("n", IntegerType()), StructField("day", DateType())])
+    days = [dt.date(2024, 11, 1) + dt.timedelta(days=d) for d in range(4)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        for n, keys in enumerate((range(400), range(0, 500, 2))):
+            batch = spark.createDataFrame([(str(k), n, days[k // 2 % 4]) for k in keys], schema)
+            upsert_partitions(spark, f"{scratch}/table", schema, batch, "id", ["n"], "day", f"{scratch}/{n}")
+            table = landing.scan(spark, f"{scratch}/table", schema)
+            assert len(table.inputFiles()) == len(days)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted((int(r.id), r.n) for r in table.collect()) == [
+        (k, 1 - k % 2) for k in range(500) if k < 400 or k % 2 == 0]
